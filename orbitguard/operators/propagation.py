@@ -1,0 +1,98 @@
+"""Catalogue propagation: every bronze element set positioned at its run date.
+
+The elements are decoded JVM-side with column expressions; only the
+numerical model runs in Python, as one vectorised NumPy call per Arrow batch
+(``mapInPandas``), so Spark still partitions the catalogue freely and the
+Python side never sees a row at a time. Filters and projections are applied
+before the batch step, since nothing can be pushed through it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from pyspark import cloudpickle
+
+from orbitguard.functions.tle import MICROS_PER_DAY, decode_elements
+from orbitguard.operators import sgp4_batch
+from orbitguard.operators.positions import QUARANTINE_REASON
+from orbitguard.operators.sgp4_batch import propagate
+
+SILVER_COLUMNS = ["satellite_name", "satellite_number", "classification", "inclination",
+                  "eccentricity", "mean_motion", "x_km", "y_km", "z_km", "run_date",
+                  "quarantine_reason"]
+
+_ELEMENTS = ["inclination_deg", "raan_deg", "eccentricity", "arg_perigee_deg",
+             "mean_anomaly_deg", "mean_motion", "bstar"]
+
+
+def _register_for_workers() -> None:
+    """Ship the batch step with the task closure: Python workers may start
+    without this package on their path, so its functions go by value."""
+    import sys
+    cloudpickle.register_pickle_by_value(sgp4_batch)
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _batch(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in frames:
+        x, y, z, err = propagate(
+            pdf["e_inclination_deg"], pdf["e_raan_deg"], pdf["e_eccentricity"],
+            pdf["e_arg_perigee_deg"], pdf["e_mean_anomaly_deg"], pdf["e_mean_motion"],
+            pdf["e_bstar"], pdf["tsince_min"])
+        out = pdf.drop(columns=[f"e_{c}" for c in _ELEMENTS] + ["tsince_min"])
+        out["x_km"] = x
+        out["y_km"] = y
+        out["z_km"] = z
+        out["error_code"] = err.astype("int32")
+        yield out
+
+
+def propagate_records(records: DataFrame, keep: list[str]) -> DataFrame:
+    """Add x_km, y_km, z_km (NaN on failure) and error_code to ``records``.
+
+    The instant is run_date 00:00 UTC with run_date = fetched_date.
+    """
+    dec = decode_elements(F.col("raw_line_1"), F.col("raw_line_2"), F.col("fetched_date"))
+    instant_us = F.unix_date(F.col("fetched_date")).cast("bigint") * F.lit(MICROS_PER_DAY)
+    prepared = records.select(
+        *keep, dec.alias("_e"),
+        ((instant_us - dec["epoch_micros"]) / F.lit(60_000_000.0)).alias("tsince_min"))
+    prepared = prepared.select(*keep, *[F.col(f"_e.{c}").alias(f"e_{c}") for c in _ELEMENTS],
+                               "tsince_min")
+    base = records.select(*keep).schema
+    schema = T.StructType(base.fields + [
+        T.StructField("x_km", T.DoubleType()), T.StructField("y_km", T.DoubleType()),
+        T.StructField("z_km", T.DoubleType()), T.StructField("error_code", T.IntegerType())])
+    _register_for_workers()
+    return prepared.mapInPandas(_batch, schema)
+
+
+def catalog_transform(records: DataFrame) -> DataFrame:
+    """Silver rows: parsed elements, position at the fetch day, quarantine reason.
+
+    One output row per input row. A failed propagation (error code or a
+    non-finite value) has NULL coordinates and reason ``SGP4_error``.
+    """
+    keep = ["satellite_name", "satellite_number", "classification", "raw_line_1", "raw_line_2",
+            "inclination", "eccentricity", "mean_motion", "fetched_date"]
+    prop = propagate_records(records, keep)
+    ok = F.col("error_code") == 0
+
+    def coord(c: str) -> F.Column:
+        return F.when(ok & ~F.isnan(F.col(c)), F.col(c))
+
+    return prop.select(
+        "satellite_name", "satellite_number", "classification",
+        F.col("inclination").try_cast("double").alias("inclination"),
+        (F.col("eccentricity").try_cast("double") / F.lit(1e7)).alias("eccentricity"),
+        F.col("mean_motion").try_cast("double").alias("mean_motion"),
+        coord("x_km").alias("x_km"), coord("y_km").alias("y_km"), coord("z_km").alias("z_km"),
+        F.col("fetched_date").alias("run_date"),
+        F.when(~ok, F.lit(QUARANTINE_REASON)).alias("quarantine_reason"),
+        "error_code", "raw_line_1", "raw_line_2")

@@ -1,0 +1,255 @@
+"""Vectorised SGP4 for whole Arrow batches of element sets.
+
+Implements the near-Earth model of Hoots & Roehrich, Spacetrack Report No. 3
+(1980), in the form revised by Vallado, Crawford, Hujsak & Kelso,
+"Revisiting Spacetrack Report #3" (AIAA 2006-6753), with WGS-72 constants.
+Outputs are TEME positions in km. Every branch is an array mask, so one bad
+element set never fails its batch: it gets an error code and NaN position.
+
+Error codes follow the published model: 1 mean eccentricity out of range,
+2 mean motion not positive, 3 perturbed eccentricity out of range,
+4 semi-latus rectum negative, 6 orbit decayed; 7 marks unreadable elements
+and 8 deep-space element sets (period of 225 minutes or more) that this
+near-Earth step does not place.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+# WGS-72 gravity model constants.
+MU = 398600.8
+RE = 6378.135
+XKE = 60.0 / np.sqrt(RE * RE * RE / MU)
+J2 = 0.001082616
+J3 = -0.00000253881
+J4 = -0.00000165597
+J3OJ2 = J3 / J2
+TWOPI = 2.0 * np.pi
+X2O3 = 2.0 / 3.0
+DEG = np.pi / 180.0
+MIN_PER_DAY = 1440.0
+
+ERR_UNREADABLE = 7
+ERR_DEEP_SPACE = 8
+
+
+def _fmod(x: np.ndarray, m: float) -> np.ndarray:
+    """C ``fmod``: the remainder keeps the sign of ``x``."""
+    return np.fmod(x, m)
+
+
+def propagate(inclo_deg, nodeo_deg, ecco, argpo_deg, mo_deg, no_rev_day, bstar, tsince_min):
+    """Positions (x, y, z km) and error codes for arrays of element sets.
+
+    ``tsince_min`` is the time from each element set's epoch to the target
+    instant, in minutes.
+    """
+    with np.errstate(all="ignore"):
+        return _propagate(*(np.asarray(a, dtype="float64") for a in (
+            inclo_deg, nodeo_deg, ecco, argpo_deg, mo_deg, no_rev_day, bstar, tsince_min)))
+
+
+def _propagate(inclo_deg, nodeo_deg, ecco, argpo_deg, mo_deg, no_rev_day, bstar, t):
+    n = inclo_deg.shape[0]
+    err = np.zeros(n, dtype="int32")
+    unreadable = ~np.isfinite(inclo_deg + nodeo_deg + ecco + argpo_deg + mo_deg + no_rev_day
+                              + bstar + t)
+    err[unreadable] = ERR_UNREADABLE
+
+    inclo = inclo_deg * DEG
+    nodeo = nodeo_deg * DEG
+    argpo = argpo_deg * DEG
+    mo = mo_deg * DEG
+    no_kozai = no_rev_day / (MIN_PER_DAY / TWOPI)
+
+    # ---- initl: recover the original mean motion and semi-major axis.
+    eccsq = ecco * ecco
+    omeosq = 1.0 - eccsq
+    rteosq = np.sqrt(omeosq)
+    cosio = np.cos(inclo)
+    cosio2 = cosio * cosio
+    ak = np.power(XKE / no_kozai, X2O3)
+    d1 = 0.75 * J2 * (3.0 * cosio2 - 1.0) / (rteosq * omeosq)
+    del_ = d1 / (ak * ak)
+    adel = ak * (1.0 - del_ * del_ - del_ * (1.0 / 3.0 + 134.0 * del_ * del_ / 81.0))
+    del_ = d1 / (adel * adel)
+    no_unkozai = no_kozai / (1.0 + del_)
+    ao = np.power(XKE / no_unkozai, X2O3)
+    sinio = np.sin(inclo)
+    po = ao * omeosq
+    con42 = 1.0 - 5.0 * cosio2
+    con41 = -con42 - cosio2 - cosio2
+    posq = po * po
+    rp = ao * (1.0 - ecco)
+
+    deep = (TWOPI / no_unkozai) >= 225.0
+    err[(err == 0) & deep] = ERR_DEEP_SPACE
+
+    # ---- sgp4init: drag and secular coefficients.
+    ss = 78.0 / RE + 1.0
+    qzms2t = ((120.0 - 78.0) / RE) ** 4
+    isimp = rp < (220.0 / RE + 1.0)
+    sfour = np.full(n, ss)
+    qzms24 = np.full(n, qzms2t)
+    perige = (rp - 1.0) * RE
+    low = perige < 156.0
+    sfour_low = np.where(perige < 98.0, 20.0, perige - 78.0)
+    qzms24 = np.where(low, ((120.0 - sfour_low) / RE) ** 4, qzms24)
+    sfour = np.where(low, sfour_low / RE + 1.0, sfour)
+    pinvsq = 1.0 / posq
+    tsi = 1.0 / (ao - sfour)
+    eta = ao * ecco * tsi
+    etasq = eta * eta
+    eeta = ecco * eta
+    psisq = np.abs(1.0 - etasq)
+    coef = qzms24 * tsi ** 4
+    coef1 = coef / psisq ** 3.5
+    cc2 = coef1 * no_unkozai * (ao * (1.0 + 1.5 * etasq + eeta * (4.0 + etasq))
+                                + 0.375 * J2 * tsi / psisq * con41
+                                * (8.0 + 3.0 * etasq * (8.0 + etasq)))
+    cc1 = bstar * cc2
+    cc3 = np.where(ecco > 1.0e-4, -2.0 * coef * tsi * J3OJ2 * no_unkozai * sinio / ecco, 0.0)
+    x1mth2 = 1.0 - cosio2
+    cc4 = 2.0 * no_unkozai * coef1 * ao * omeosq * (
+        eta * (2.0 + 0.5 * etasq) + ecco * (0.5 + 2.0 * etasq)
+        - J2 * tsi / (ao * psisq) * (
+            -3.0 * con41 * (1.0 - 2.0 * eeta + etasq * (1.5 - 0.5 * eeta))
+            + 0.75 * x1mth2 * (2.0 * etasq - eeta * (1.0 + etasq)) * np.cos(2.0 * argpo)))
+    cc5 = 2.0 * coef1 * ao * omeosq * (1.0 + 2.75 * (etasq + eeta) + eeta * etasq)
+    cosio4 = cosio2 * cosio2
+    temp1 = 1.5 * J2 * pinvsq * no_unkozai
+    temp2 = 0.5 * temp1 * J2 * pinvsq
+    temp3 = -0.46875 * J4 * pinvsq * pinvsq * no_unkozai
+    mdot = (no_unkozai + 0.5 * temp1 * rteosq * con41
+            + 0.0625 * temp2 * rteosq * (13.0 - 78.0 * cosio2 + 137.0 * cosio4))
+    argpdot = (-0.5 * temp1 * con42 + 0.0625 * temp2 * (7.0 - 114.0 * cosio2 + 395.0 * cosio4)
+               + temp3 * (3.0 - 36.0 * cosio2 + 49.0 * cosio4))
+    xhdot1 = -temp1 * cosio
+    nodedot = xhdot1 + (0.5 * temp2 * (4.0 - 19.0 * cosio2) + 2.0 * temp3 * (3.0 - 7.0 * cosio2)) * cosio
+    omgcof = bstar * cc3 * np.cos(argpo)
+    xmcof = np.where(ecco > 1.0e-4, -X2O3 * coef * bstar / eeta, 0.0)
+    nodecf = 3.5 * omeosq * xhdot1 * cc1
+    t2cof = 1.5 * cc1
+    denom = np.where(np.abs(cosio + 1.0) > 1.5e-12, 1.0 + cosio, 1.5e-12)
+    xlcof = -0.25 * J3OJ2 * sinio * (3.0 + 5.0 * cosio) / denom
+    aycof = -0.5 * J3OJ2 * sinio
+    delmo = (1.0 + eta * np.cos(mo)) ** 3
+    sinmao = np.sin(mo)
+    x7thm1 = 7.0 * cosio2 - 1.0
+
+    cc1sq = cc1 * cc1
+    d2 = 4.0 * ao * tsi * cc1sq
+    temp = d2 * tsi * cc1 / 3.0
+    d3 = (17.0 * ao + sfour) * temp
+    d4 = 0.5 * temp * ao * tsi * (221.0 * ao + 31.0 * sfour) * cc1
+    t3cof = d2 + 2.0 * cc1sq
+    t4cof = 0.25 * (3.0 * d3 + cc1 * (12.0 * d2 + 10.0 * cc1sq))
+    t5cof = 0.2 * (3.0 * d4 + 12.0 * cc1 * d3 + 6.0 * d2 * d2 + 15.0 * cc1sq * (2.0 * d2 + cc1sq))
+
+    # ---- sgp4: secular gravity and atmospheric drag.
+    xmdf = mo + mdot * t
+    argpdf = argpo + argpdot * t
+    nodedf = nodeo + nodedot * t
+    t2 = t * t
+    nodem = nodedf + nodecf * t2
+    tempa = 1.0 - cc1 * t
+    tempe = bstar * cc4 * t
+    templ = t2cof * t2
+
+    full = ~isimp
+    delomg = omgcof * t
+    delm = xmcof * ((1.0 + eta * np.cos(xmdf)) ** 3 - delmo)
+    tmp = delomg + delm
+    mm = np.where(full, xmdf + tmp, xmdf)
+    argpm = np.where(full, argpdf - tmp, argpdf)
+    t3 = t2 * t
+    t4 = t3 * t
+    tempa = np.where(full, tempa - d2 * t2 - d3 * t3 - d4 * t4, tempa)
+    tempe = np.where(full, tempe + bstar * cc5 * (np.sin(mm) - sinmao), tempe)
+    templ = np.where(full, templ + t3cof * t3 + t4 * (t4cof + t * t5cof), templ)
+
+    nm = no_unkozai.copy()
+    em = ecco.copy()
+    inclm = inclo
+    err[(err == 0) & ~(nm > 0.0)] = 2
+    am = np.power(XKE / nm, X2O3) * tempa * tempa
+    nm = XKE / np.power(am, 1.5)
+    em = em - tempe
+    err[(err == 0) & ((em >= 1.0) | (em < -0.001))] = 1
+    em = np.where(em < 1.0e-6, 1.0e-6, em)
+    mm = mm + no_unkozai * templ
+    xlm = mm + argpm + nodem
+    nodem = _fmod(nodem, TWOPI)
+    argpm = _fmod(argpm, TWOPI)
+    xlm = _fmod(xlm, TWOPI)
+    mm = _fmod(xlm - argpm - nodem, TWOPI)
+
+    sinip = np.sin(inclm)
+    cosip = np.cos(inclm)
+    ep, xincp, argpp, nodep, mp = em, inclm, argpm, nodem, mm
+
+    # ---- long-period periodics.
+    axnl = ep * np.cos(argpp)
+    temp = 1.0 / (am * (1.0 - ep * ep))
+    aynl = ep * np.sin(argpp) + temp * aycof
+    xl = mp + argpp + nodep + temp * xlcof * axnl
+
+    # ---- Kepler's equation, iterated per element until |step| < 1e-12 (at most 10).
+    u = _fmod(xl - nodep, TWOPI)
+    eo1 = u.copy()
+    sineo1 = np.sin(eo1)
+    coseo1 = np.cos(eo1)
+    active = np.ones(n, dtype=bool)
+    for _ in range(10):
+        if not active.any():
+            break
+        s_ = np.sin(eo1)
+        c_ = np.cos(eo1)
+        sineo1 = np.where(active, s_, sineo1)
+        coseo1 = np.where(active, c_, coseo1)
+        tem5 = 1.0 - c_ * axnl - s_ * aynl
+        tem5 = (u - aynl * c_ + axnl * s_ - eo1) / tem5
+        tem5 = np.where(np.abs(tem5) >= 0.95, np.where(tem5 > 0.0, 0.95, -0.95), tem5)
+        eo1 = np.where(active, eo1 + tem5, eo1)
+        active = active & (np.abs(tem5) >= 1.0e-12)
+
+    # ---- short-period periodics.
+    ecose = axnl * coseo1 + aynl * sineo1
+    esine = axnl * sineo1 - aynl * coseo1
+    el2 = axnl * axnl + aynl * aynl
+    pl = am * (1.0 - el2)
+    err[(err == 0) & (pl < 0.0)] = 4
+    rl = am * (1.0 - ecose)
+    betal = np.sqrt(1.0 - el2)
+    temp = esine / (1.0 + betal)
+    sinu = am / rl * (sineo1 - aynl - axnl * temp)
+    cosu = am / rl * (coseo1 - axnl + aynl * temp)
+    su = np.arctan2(sinu, cosu)
+    sin2u = (cosu + cosu) * sinu
+    cos2u = 1.0 - 2.0 * sinu * sinu
+    temp = 1.0 / pl
+    temp1 = 0.5 * J2 * temp
+    temp2 = temp1 * temp
+    mrt = rl * (1.0 - 1.5 * temp2 * betal * con41) + 0.5 * temp1 * x1mth2 * cos2u
+    su = su - 0.25 * temp2 * x7thm1 * sin2u
+    xnode = nodep + 1.5 * temp2 * cosip * sin2u
+    xinc = xincp + 1.5 * temp2 * cosip * sinip * cos2u
+
+    sinsu, cossu = np.sin(su), np.cos(su)
+    snod, cnod = np.sin(xnode), np.cos(xnode)
+    sini, cosi = np.sin(xinc), np.cos(xinc)
+    xmx = -snod * cosi
+    xmy = cnod * cosi
+    ux = xmx * sinsu + cnod * cossu
+    uy = xmy * sinsu + snod * cossu
+    uz = sini * sinsu
+    x = mrt * ux * RE
+    y = mrt * uy * RE
+    z = mrt * uz * RE
+    err[(err == 0) & (mrt < 1.0)] = 6
+
+    bad = (err != 0) | ~(np.isfinite(x) & np.isfinite(y) & np.isfinite(z))
+    nan = np.full(n, np.nan)
+    return (np.where(bad, nan, x), np.where(bad, nan, y), np.where(bad, nan, z),
+            np.where((err == 0) & bad, 9, err))

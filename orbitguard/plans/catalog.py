@@ -1,0 +1,48 @@
+"""Catalogue propagation jobs: bronze records -> silver positions and
+quarantine, and screening straight from the bronze catalogue."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from orbitguard.functions.tle import decode_elements
+from orbitguard.operators import propagation as prop
+from orbitguard.operators import screening as scr
+from orbitguard.session import ensure_utc
+from orbitguard.sources.tables import read_table
+
+
+def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    return read_table(spark, tables_dir, "tle_records")
+
+
+def catalog_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every bronze record propagated to its fetch day (silver columns)."""
+    return prop.catalog_transform(_records(spark, tables_dir)).select(*prop.SILVER_COLUMNS)
+
+
+def screen_silver(silver: DataFrame, records: DataFrame | None = None) -> DataFrame:
+    """Conjunctions of propagated rows, one position per number and day.
+
+    Rows of one number and day reduce to the element set with the latest
+    epoch, then the greatest raw_line_1, then raw_line_2, through a map-side
+    combined ``max(struct(...))``.
+    """
+    good = silver.where(F.col("quarantine_reason").isNull())
+    dec = decode_elements(F.col("raw_line_1"), F.col("raw_line_2"), F.col("run_date"))
+    best = F.max(F.struct(dec["epoch_micros"].alias("ep"), F.col("raw_line_1").alias("l1"),
+                          F.col("raw_line_2").alias("l2"), F.col("satellite_name").alias("name"),
+                          F.col("x_km").alias("x_km"), F.col("y_km").alias("y_km"),
+                          F.col("z_km").alias("z_km")))
+    current = (good.groupBy("satellite_number", "run_date").agg(best.alias("b"))
+               .select("satellite_number", "run_date", F.col("b.name").alias("satellite_name"),
+                       F.col("b.x_km").alias("x_km"), F.col("b.y_km").alias("y_km"),
+                       F.col("b.z_km").alias("z_km")))
+    return scr.screen_points(current)
+
+
+def catalog_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    silver = prop.catalog_transform(_records(spark, tables_dir))
+    return screen_silver(silver)

@@ -87,8 +87,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one landed table as a file stream with its declared schema."""
+    """Read one landed table as a file stream with its declared schema.
+
+    The path is given as a one-character glob so that the file source lists
+    it as a set of files (a table may be one file or a folder of parts).
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(tables_dir, name))
+    path = table_path(tables_dir, name)
+    return reader.parquet(path[:-1] + "[" + path[-1] + "]")
