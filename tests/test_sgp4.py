@@ -1,0 +1,75 @@
+"""Propagation against published verification vectors (Vallado et al. 2006)."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+import numpy as np
+
+from orbitguard.operators.sgp4_batch import ERR_DEEP_SPACE, propagate
+
+# Element sets 00005 and 88888 of the published verification set:
+# inclination, node, eccentricity, argument of perigee, mean anomaly (deg),
+# mean motion (rev/day), drag term.
+ELEMENTS = [
+    (34.2682, 348.7242, 0.1859667, 331.7664, 19.3264, 10.82419157, 0.28098e-4),
+    (72.8435, 115.9689, 0.0086731, 52.6988, 110.5714, 16.05824518, 0.66816e-4),
+]
+AT_EPOCH = [(7022.46529266, -1400.08296755, 0.03995155),
+            (2328.96975262, -5995.22051338, 1719.97297192)]
+AT_360 = [(-7154.03120202, -3783.17682504, -3536.19412294),
+          (2456.10706533, -6071.93855503, 1222.89768554)]
+
+
+def _run(t):
+    cols = list(zip(*ELEMENTS))
+    x, y, z, err = propagate(*cols, [t] * len(ELEMENTS))
+    return np.stack([x, y, z], axis=1), err
+
+
+def test_epoch_and_six_hours():
+    for t, expected in ((0.0, AT_EPOCH), (360.0, AT_360)):
+        pos, err = _run(t)
+        assert (err == 0).all()
+        np.testing.assert_allclose(pos, np.array(expected), rtol=1e-9, atol=1e-6)
+
+
+def test_bad_rows_do_not_fail_the_batch():
+    x, y, z, err = propagate([51.6, np.nan, 51.6, 51.6], [0, 0, 0, 0], [0.001, 0.001, 0.001, 0.001],
+                             [0, 0, 0, 0], [0, 0, 0, 0], [15.5, 15.5, 0.0, 2.0], [1e-4] * 4,
+                             [0.0] * 4)
+    assert err[0] == 0 and np.isfinite(x[0])
+    assert err[1] != 0 and np.isnan(x[1])
+    assert err[2] != 0 and np.isnan(y[2])
+    assert err[3] == ERR_DEEP_SPACE and np.isnan(z[3])
+
+
+def test_catalog_transform_rows(spark):
+    from orbitguard.operators.propagation import catalog_transform
+    # Made-up records for the test: a verification element set, a corrupted
+    # line and a decayed object (mean motion 0).
+    rows = [
+        ("SAT A", "00005", "U", "1 00005U 58002B   00179.78495062  .00000023  00000-0  28098-4 0  4753",
+         "2 00005  34.2682 348.7242 1859667 331.7664  19.3264 10.82419157413667",
+         "34.2682", "1859667", "10.82419157", dt.date(2000, 6, 28)),
+        ("SAT B", "00006", "U", "1 00006U 58002B   00179.7849X062  .00000023  00000-0  28098-4 0  4753",
+         "2 00006  34.2682 348.7242 1859667 331.7664  19.3264 10.82419157413667",
+         "34.2682", "1859667", "10.82419157", dt.date(2000, 6, 28)),
+        ("SAT C", "00007", "U", "1 00007U 58002B   00179.78495062  .00000023  00000-0  28098-4 0  4753",
+         "2 00007  34.2682 348.7242 1859667 331.7664  19.3264  0.00000000413667",
+         "34.2682", "1859667", "0.00000000", dt.date(2000, 6, 28)),
+    ]
+    df = spark.createDataFrame(rows, "satellite_name string, satellite_number string, classification string, "
+                                     "raw_line_1 string, raw_line_2 string, inclination string, "
+                                     "eccentricity string, mean_motion string, fetched_date date")
+    out = {r.satellite_number: r for r in catalog_transform(df).collect()}
+    assert len(out) == 3
+    a = out["00005"]
+    assert a.quarantine_reason is None and a.eccentricity == 0.1859667
+    # Epoch is 2000-06-27 18:50:19.733568 UTC, so 00:00 on the 28th is 309.67 minutes later.
+    tsince = (dt.datetime(2000, 6, 28) - dt.datetime(2000, 6, 27, 18, 50, 19, 733568)).total_seconds() / 60
+    x, y, z, err = propagate([34.2682], [348.7242], [0.1859667], [331.7664], [19.3264],
+                             [10.82419157], [0.28098e-4], [tsince])
+    np.testing.assert_allclose([a.x_km, a.y_km, a.z_km], [x[0], y[0], z[0]], rtol=1e-9)
+    for n in ("00006", "00007"):
+        assert out[n].x_km is None and out[n].quarantine_reason == "SGP4_error"
