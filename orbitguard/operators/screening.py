@@ -19,7 +19,8 @@ hot cell is divided into ``ceil(rows / hot_cell_rows)`` salt slices by a hash
 of the object number, and each probe row aimed at that cell is replicated
 once per slice, so no task receives more than about ``hot_cell_rows`` build
 rows of one cell. Hot cells are found from a small sample; there are at most
-``total_rows / hot_cell_rows`` of them, which bounds what is broadcast. AQE's
+``total_rows / hot_cell_rows`` of them, which bounds what is fetched and
+broadcast, and when there is none the plain join runs unchanged. AQE's
 skew-join splitting remains enabled as a second line.
 """
 
@@ -32,6 +33,7 @@ from pyspark.sql import functions as F
 
 from orbitguard.functions.classify import (
     CAUTION_KM, CRITICAL_KM, SCREEN_RADIUS_KM, risk_level)
+from orbitguard.functions.geometry import all_finite
 from orbitguard.operators.positions import usable_positions
 
 CONJUNCTION_COLUMNS = ["run_date", "target_number", "threat_number",
@@ -58,12 +60,18 @@ def _offsets_column() -> F.Column:
 
 
 def close_pairs(points: DataFrame, radius_km: float = SCREEN_RADIUS_KM,
-                hot_cell_rows: int | None = HOT_CELL_ROWS) -> DataFrame:
+                hot_cell_rows: int | None = HOT_CELL_ROWS,
+                density_source: DataFrame | None = None) -> DataFrame:
     """Ordered pairs of points on the same run_date closer than ``radius_km``.
 
     ``points`` has columns run_date, number, name, x_km, y_km, z_km with finite
     coordinates and one row per (run_date, number). Returns run_date,
     target_number, threat_number, target_sat, threat_sat, distance_km.
+
+    ``density_source`` (run_date, x_km, y_km, z_km) is what hot cells are
+    estimated from; passing the raw position scan (a superset of ``points``)
+    keeps that estimate to a column-pruned scan instead of re-deriving the
+    points.
     """
     pts = _cells(points.select("run_date", "number", "name", "x_km", "y_km", "z_km"), radius_km)
 
@@ -88,11 +96,17 @@ def close_pairs(points: DataFrame, radius_km: float = SCREEN_RADIUS_KM,
         # every row still takes part). At most N / hot_cell_rows such cells
         # exist, so the broadcast table is small by construction.
         fraction = min(1.0, 200.0 / hot_cell_rows)
-        hot = (build.sample(fraction=fraction, seed=17).groupBy(*keys).count()
+        src = points if density_source is None else density_source
+        src = _cells(src.select("run_date", "x_km", "y_km", "z_km"), radius_km)
+        hot = (src.sample(fraction=fraction, seed=17).groupBy(*keys).count()
                .withColumn("est", F.col("count") / F.lit(fraction))
                .where(F.col("est") > hot_cell_rows)
                .select(*keys, F.ceil(F.col("est") / F.lit(hot_cell_rows)).cast("int").alias("slices")))
-        hot = F.broadcast(hot)
+        # The estimate is at most N / hot_cell_rows rows; fetching it lets the
+        # common case (no hot cell) keep the plain join with no extra stages.
+        hot_rows = hot.collect()
+    if hot_cell_rows and hot_rows:
+        hot = F.broadcast(points.sparkSession.createDataFrame(hot_rows, hot.schema))
         build = (build.join(hot, keys, "left")
                  .withColumn("salt", F.when(F.col("slices").isNull(), F.lit(0))
                              .otherwise(F.pmod(F.xxhash64("b_number"), F.col("slices")).cast("int")))
@@ -108,7 +122,10 @@ def close_pairs(points: DataFrame, radius_km: float = SCREEN_RADIUS_KM,
     dy = F.col("ay") - F.col("by")
     dz = F.col("az") - F.col("bz")
     d2 = dx * dx + dy * dy + dz * dz
-    matched = (probe.join(build, keys, "inner")
+    # Build the hash table on the unexploded side, per shuffle partition: the
+    # probe side is 14x larger, and file-size estimates would otherwise let the
+    # planner broadcast it.
+    matched = (probe.join(build.hint("shuffle_hash"), keys, "inner")
                .where((F.col("a_number") != F.col("b_number")) & (d2 < r2))
                .select("run_date", "a_number", "a_name", "b_number", "b_name", "home",
                        F.sqrt(d2).alias("distance_km"))
@@ -127,11 +144,12 @@ def close_pairs(points: DataFrame, radius_km: float = SCREEN_RADIUS_KM,
 
 def screen_points(current: DataFrame, radius_km: float = SCREEN_RADIUS_KM,
                   critical_km: float = CRITICAL_KM, caution_km: float = CAUTION_KM,
-                  hot_cell_rows: int | None = HOT_CELL_ROWS) -> DataFrame:
+                  hot_cell_rows: int | None = HOT_CELL_ROWS,
+                  density_source: DataFrame | None = None) -> DataFrame:
     """Conjunctions from usable current positions (one row per number and day)."""
     points = current.select("run_date", F.col("satellite_number").alias("number"),
                             F.col("satellite_name").alias("name"), "x_km", "y_km", "z_km")
-    pairs = close_pairs(points, radius_km, hot_cell_rows)
+    pairs = close_pairs(points, radius_km, hot_cell_rows, density_source)
     return (pairs.withColumn("risk_level", risk_level(F.col("distance_km"), critical_km, caution_km))
             .select(*CONJUNCTION_COLUMNS))
 
@@ -140,8 +158,9 @@ def conjunction_screen(positions: DataFrame, radius_km: float = SCREEN_RADIUS_KM
                        critical_km: float = CRITICAL_KM, caution_km: float = CAUTION_KM,
                        hot_cell_rows: int | None = HOT_CELL_ROWS) -> DataFrame:
     """Ordered conjunctions (both directions) of the current usable positions."""
+    finite = positions.where(all_finite(F.col("x_km"), F.col("y_km"), F.col("z_km")))
     return screen_points(usable_positions(positions), radius_km, critical_km, caution_km,
-                         hot_cell_rows)
+                         hot_cell_rows, density_source=finite)
 
 
 # DuckDB statement of the screen over a ``sat_positions`` view, by brute force
