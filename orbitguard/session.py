@@ -46,15 +46,18 @@ def shared_work_dir(spark: SparkSession) -> str:
     Jobs that must write intermediate or result tables (checkpoints, stores,
     stream state) place them here, never on a machine-local folder. The
     setting is read from the session; callers set it only where it is unset,
-    as tests do.
+    as tests do. Where it is unset, a folder under the session's warehouse
+    directory is used.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for job output")
-    spark.sparkContext.setCheckpointDir(path)
+        # Unset: use a folder under the session's table warehouse, which is the
+        # cluster's shared table location, rather than a machine-local folder.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        path = f"{warehouse}/orbitguard-work"
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
