@@ -49,3 +49,10 @@ def test_plan_has_no_nested_loop(spark, sf0001):
     from orbitguard.plans.screening import conjunction_screen
     plan = conjunction_screen(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "CartesianProduct" not in plan
+
+
+def test_per_night_top_k_is_limited_before_the_shuffle(spark, sf0001):
+    from orbitguard.plans.screening import most_dangerous_satellites, top_critical_pairs
+    for job in (top_critical_pairs, most_dangerous_satellites):
+        plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+        assert "WindowGroupLimit" in plan and "Partial" in plan
