@@ -32,8 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         out = spark.read.schema("u long, v long").parquet(f"{root}/{k}")
         return out, tuple(out.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
 
-    now, state = written(edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-                         .where(F.col("u").isNotNull() & F.col("v").isNotNull()), 0)
+    now, state = written(edges.where(u.isNotNull() & v.isNotNull()).select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")), 0)
     loops, now, k = now.where(u == v), now.where(u != v), 1
     while state[0]:
         both = now.unionByName(now.select(v.alias("u"), u.alias("v")))

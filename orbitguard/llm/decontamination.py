@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 from orbitguard.llm.shingles import shingle_hashes, shingle_sets, text_slices, word_hashes
 
 CONTAINED = 80        # percent of an item's shingles that a document must hold
-HASHES = 16           # values in a signature
+HASHES = 24           # values in a signature
 STEP = 4              # windows start every 1/STEP of the partition's size
 ITEMS = 20_000        # items that are searched for in one pass
 _TURNS = (np.random.default_rng(5).integers(1, 2**63, HASHES, dtype=np.int64) | 1).astype(np.uint64)
-_LOW = np.uint64((1 << 20) - 1)
+_LOW = np.uint64((1 << 16) - 1)
 
 
 class ItemIndex:
@@ -34,23 +34,25 @@ class ItemIndex:
         for _, _, data, at in text_slices(texts):
             held, begin = shingle_sets(data, at)
             self.sets += np.split(held, begin[1:-1])
-        self.sizes: dict[int, tuple[list[np.ndarray], list[np.ndarray], np.ndarray]] = {}
+        self.sizes: dict[int, tuple[list[np.ndarray], list[np.ndarray]]] = {}
         by_step: dict[int, list[int]] = {}
         for item, held in enumerate(self.sets):
-            if len(held):                       # partition: the least multiple of 1/STEP of a power of 1.25 that holds the item
-                step = 1
-                while step * STEP < len(held):
-                    step = max(step + 1, int(step * 1.25))
-                by_step.setdefault(step, []).append(item)
-        for step, items in by_step.items():
+            if len(held):                       # partition: the least power of two, times STEP, that holds the item
+                by_step.setdefault(1 << max(0, (-(-len(held) // STEP) - 1).bit_length()), []).append(item)
+        for step, items in sorted(by_step.items()):
             signs = np.array([[(self.sets[i] * t).min() for t in _TURNS] for i in items])
             order = np.argsort(signs, axis=0)
-            seen = np.zeros((HASHES, int(_LOW) + 1), bool)
+            self.sizes[step] = ([signs[order[:, k], k] for k in range(HASHES)], [np.array(items)[order[:, k]] for k in range(HASHES)])
+
+    def filters(self) -> dict[int, np.ndarray]:
+        """For each size and hash, which low bits the items' values have; made in each task, as it is larger than the index."""
+        seen = {step: np.zeros((HASHES, int(_LOW) + 1), bool) for step in self.sizes}
+        for step, (signs, _) in self.sizes.items():
             for k in range(HASHES):
-                seen[k, signs[:, k] >> np.uint64(20) & _LOW] = True
-            self.sizes[step] = ([signs[order[:, k], k] for k in range(HASHES)], [np.array(items)[order[:, k]] for k in range(HASHES)], seen)
+                seen[step][k, signs[k] & _LOW] = True
+        return seen
 
-    def find(self, data: np.ndarray, at: np.ndarray, percent: int) -> Iterator[tuple[int, int, float]]:
+    def find(self, data: np.ndarray, at: np.ndarray, percent: int, seen: dict[int, np.ndarray]) -> Iterator[tuple[int, int, float]]:
         """(text, item, share of the item's shingles) of each contained item."""
         words, _, _, first = word_hashes(data, at)
         held, begin = shingle_hashes(words, first)
@@ -58,17 +60,21 @@ class ItemIndex:
             return
         pairs = set()
         blocks = {step: np.unique(np.concatenate([begin[:-1][begin[:-1] < begin[1:]], np.arange(0, len(held), step)])) for step in self.sizes}
+        finer = np.arange(len(held))
+        inside = {}                             # where each block begins among those of the next smaller size
+        for step, block in blocks.items():
+            inside[step], finer = np.searchsorted(finer, block), block
         for k, turn in enumerate(_TURNS):
-            turned = held * turn
-            for step, (signs, items, seen) in self.sizes.items():
-                least = np.minimum.reduceat(turned, blocks[step])
+            least = held * turn
+            for step, (signs, items) in self.sizes.items():
+                least = np.minimum.reduceat(least, inside[step])
                 window = least.copy()           # a window: its own block and the STEP blocks after it
                 for shift in range(1, STEP + 1):
                     np.minimum(window[:-shift], least[shift:], out=window[:-shift])
-                maybe = np.flatnonzero(seen[k, window >> np.uint64(20) & _LOW])
-                for w in maybe:
+                maybe = np.flatnonzero(seen[step][k, window & _LOW])
+                for w in maybe[np.isin(window[maybe], signs[k])]:
                     a, b = np.searchsorted(signs[k], window[w], "left"), np.searchsorted(signs[k], window[w], "right")
-                    texts = {int(np.searchsorted(begin, blocks[step][x], "right")) - 1 for x in range(w, min(w + STEP + 1, len(least)))} if b > a else ()
+                    texts = {int(np.searchsorted(begin, blocks[step][x], "right")) - 1 for x in range(w, min(w + STEP + 1, len(least)))}
                     pairs |= {(t, int(i)) for t in texts for i in items[k][a:b]}
         for text, item in sorted(pairs):
             share = np.isin(self.sets[item], held[begin[text]:begin[text + 1]]).mean()
@@ -91,10 +97,11 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, percent: int = CONTAI
         index = ItemIndex(table.column("item_id").to_numpy(), table.column("text"))
 
         def run(batches: Iterator[pa.RecordBatch], index: ItemIndex = index) -> Iterator[pa.RecordBatch]:
+            seen = index.filters()
             for batch in batches:
                 ids = batch.column(0).to_numpy(zero_copy_only=False)
                 for a, b, data, at in text_slices(batch.column(1)):
-                    hits = list(index.find(data, at, percent))
+                    hits = list(index.find(data, at, percent, seen))
                     yield pa.RecordBatch.from_arrays([pa.array([ids[a + t] for t, _, _ in hits], pa.int64()), pa.array([index.ids[i] for _, i, _ in hits], pa.int64()),
                                                       pa.array([s for _, _, s in hits], pa.float64())], names=["doc_id", "item_id", "share"])
 

@@ -87,23 +87,22 @@ def _screen_rows(percent: int):
 
 
 def _set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc, n, mark, shingles): each document's whole set; ``mark`` is equal for equal sets."""
+    """(doc, n, shingles): each document's whole set."""
     for batch in batches:
-        ids = batch.column(0)
         for a, b, data, at in text_slices(batch.column(1)):
             found, begin = shingle_sets(data, at)
-            total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(found ^ np.uint64(0x5DEECE66D)))])[begin]
             yield pa.RecordBatch.from_arrays([
-                ids[a:b], pa.array(np.diff(begin)), pa.array(np.diff(total).view(np.int64)),
-                pa.ListArray.from_arrays(pa.array(begin.astype(np.int32)), pa.array(found.view(np.int64)))],
-                names=["doc", "n", "mark", "shingles"])
+                batch.column(0)[a:b], pa.array(np.diff(begin)),
+                pa.ListArray.from_arrays(pa.array(begin.astype(np.int32)), pa.array(found.view(np.int64)))], names=["doc", "n", "shingles"])
 
 
-def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(doc, n, mark): the size of each document's set, and a number that is equal for equal sets."""
     for batch in batches:
         for a, b, data, at in text_slices(batch.column(1)):
-            yield pa.RecordBatch.from_arrays([batch.column(0)[a:b], pa.array(np.diff(shingle_sets(data, at)[1]))],
-                                             names=["doc_id", "n_shingles"])
+            found, begin = shingle_sets(data, at)
+            total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(found ^ np.uint64(0x5DEECE66D)))])[begin]
+            yield pa.RecordBatch.from_arrays([batch.column(0)[a:b], pa.array(np.diff(begin)), pa.array(np.diff(total).view(np.int64))], names=["doc", "n", "mark"])
 
 
 def linked(ids: np.ndarray, held: np.ndarray, begin: np.ndarray, percent: int) -> np.ndarray:
@@ -150,33 +149,35 @@ def _verify(percent: int):
     return run
 
 
-def similar_classes(documents: DataFrame, percent: int = PERCENT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, class): every document that is similar to another one, with the least id of its class.
+def near_duplicate_components(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """One row per document (doc_id, n_shingles, component_id).
 
-    Classes are closed under links, exact copies included. Documents without
-    words and rows without an id are in no class. Rows that repeat an id count
-    as one document with one of the texts.
+    ``component_id`` is the least id that the document reaches by links; a
+    document that no other resembles is its own component. Null and empty texts
+    have no shingles and no links. Rows without an id are left out; rows that
+    repeat an id share its component.
     """
     spark = documents.sparkSession
     root = new_run_dir(spark, "near-duplicates")
-    texts = documents.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text")).where("doc IS NOT NULL")
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc"), "text").where("doc IS NOT NULL")
 
     def saved(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{root}/{name}")
         return spark.read.schema(df.schema).parquet(f"{root}/{name}")
 
+    marks = saved(texts.mapInArrow(_marks, "doc long, n long, mark long"), "marks")
+
     # Screen: a document with a partner shares all but own_limit() of its shingles, also within a part of the hash range.
     low = texts.mapInArrow(_screen_rows(percent), "h long, doc long, need int, sure int")
     shared = (low.selectExpr("doc", "need", "sure", "count(*) OVER (PARTITION BY h) AS holders")
               .where("doc IS NOT NULL AND (sure > 0 OR holders > 1)"))
     passed = shared.groupBy("doc").agg(F.sum(F.greatest("sure", F.lit(1))).alias("held"), F.max("need").alias("need")).where("held >= need")
-    sets = saved(texts.join(passed.select("doc"), "doc", "left_semi").mapInArrow(_set_rows, "doc long, n long, mark long, shingles array<long>")
-                 .dropDuplicates(["doc"]), "sets")
 
     # Equal sets are one node from here on.
-    same = sets.groupBy("n", "mark").agg(F.min("doc").alias("first"))
-    copies = sets.select("doc", "n", "mark").join(same, ["n", "mark"]).select(F.col("doc").alias("u"), F.col("first").alias("v"))
-    single = sets.join(same.select(F.col("first").alias("doc")), "doc", "left_semi")
+    close = marks.join(passed.select("doc"), "doc", "left_semi")
+    same = close.groupBy("n", "mark").agg(F.min("doc").alias("first"))
+    copies = close.join(same, ["n", "mark"]).select(F.col("doc").alias("u"), F.col("first").alias("v"))
+    single = saved(texts.join(same.select(F.col("first").alias("doc")), "doc", "left_semi").mapInArrow(_set_rows, "doc long, n long, shingles array<long>"), "sets")
 
     # Prefixes: each set's rarest shingles, without those that no other set has.
     each = single.select("doc", "n", F.explode("shingles").alias("h"))
@@ -201,24 +202,11 @@ def similar_classes(documents: DataFrame, percent: int = PERCENT, id_col: str =
              .withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
              .select("doc", "shingles", "block", F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b")))
     links = tasks.groupBy("block", "a", "b").applyInArrow(_verify(percent), "u long, v long")
-    found = connected_components(links.unionByName(copies))
-    several = found.groupBy("component").agg(F.count("*").alias("docs")).where("docs > 1")
-    return found.join(several, "component", "left_semi").select(F.col("id").alias(id_col), F.col("component").alias("component_id"))
-
-
-def near_duplicate_components(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """One row per document (doc_id, n_shingles, component_id).
-
-    ``component_id`` is the least id that the document reaches by links; a
-    document that no other resembles is its own component. Null and empty texts
-    have no shingles. Rows without an id are left out.
-    """
-    classes = similar_classes(documents, percent)
-    sizes = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text").mapInArrow(_sizes, "doc_id long, n_shingles long")
-    return sizes.join(classes, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    found = connected_components(links.unionByName(copies)).select(F.col("id").alias("doc"), "component")
+    return marks.join(found, "doc", "left").select(F.col("doc").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("component", "doc").alias("component_id"))
 
 
 def drop_near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Keep the document with the least id of each class, and all that resemble no other."""
-    extra = similar_classes(documents, percent).where("component_id <> doc_id").select("doc_id")
+    extra = near_duplicate_components(documents, percent).where("component_id <> doc_id").select("doc_id")
     return documents.join(extra, "doc_id", "left_anti").select(*documents.columns)

@@ -21,6 +21,7 @@ _BYTE = _rng.integers(1, 2**63, 256, dtype=np.int64).astype(np.uint64)
 _BYTE[ord("A"):ord("Z") + 1] = _BYTE[ord("a"):ord("z") + 1]
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+_EXACT = _rng.integers(1, 2**63, 256, dtype=np.int64).astype(np.uint64)
 _PLACE = (_rng.integers(1, 2**63, (WORDS + 1, WORDS), dtype=np.int64) | 1).astype(np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
@@ -68,7 +69,10 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndar
 
 def word_hashes(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hash of each word, the words' start and end bytes, and each text's first word (one more at the end)."""
-    word = ~_SPACE[data]
+    return _hashes(data, at, ~_SPACE[data], _BYTE)
+
+
+def _hashes(data: np.ndarray, at: np.ndarray, word: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     start, end = word.copy(), word.copy()
     start[1:] &= ~word[:-1]
     end[:-1] &= ~word[1:]
@@ -78,10 +82,15 @@ def word_hashes(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarra
     end[edge] = word[edge]
     s, e = np.flatnonzero(start), np.flatnonzero(end) + 1
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE[data] * _power(_BASE, len(data)), out=total[1:])
+    np.cumsum(codes[data] * _power(_BASE, len(data)), out=total[1:])
     return mix((total[e] - total[s]) * _power(_INVERSE, len(data))[s] + (e - s).astype(np.uint64)), s, e, np.searchsorted(s, at)
 
 
+def exact_word_hashes(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """As ``word_hashes``, for words in their own case that only spaces part."""
+    return _hashes(data, at, data != 0x20, _EXACT)
+
+
 def shingle_hashes(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Every shingle in text order, and each text's first shingle (one more at the end).
 
