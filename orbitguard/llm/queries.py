@@ -12,7 +12,7 @@ from orbitguard.llm.decontamination import find_leaks
 from orbitguard.llm.main_text import extract_main_text
 from orbitguard.llm.near_duplicates import near_duplicate_components
 from orbitguard.llm.neighbours import nearest_neighbours
-from orbitguard.llm.pieces import decode, encode
+from orbitguard.llm.pieces import encode
 from orbitguard.llm.quality import score_quality
 from orbitguard.llm.secrets import find_secrets
 from orbitguard.llm.sharding import shard_documents
@@ -81,5 +81,4 @@ def piece_model() -> str:
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Piece ids of every document, and whether they decode to its exact text."""
     texts = read(spark, tables_dir, "documents").select("doc_id", "text")
-    back = decode(encode(texts, piece_model()), piece_model())
-    return back.select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"), F.col("decoded").eqNullSafe(F.col("text")).alias("restored"))
+    return encode(texts, piece_model(), check=True).select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"), "restored")
