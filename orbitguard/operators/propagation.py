@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from pyspark import cloudpickle
 
+from orbitguard.functions.texts import decimal_number
 from orbitguard.functions.tle import MICROS_PER_DAY, decode_elements
 from orbitguard.operators import sgp4_batch
 from orbitguard.operators.positions import QUARANTINE_REASON
@@ -89,9 +90,9 @@ def catalog_transform(records: DataFrame) -> DataFrame:
 
     return prop.select(
         "satellite_name", "satellite_number", "classification",
-        F.col("inclination").try_cast("double").alias("inclination"),
-        (F.col("eccentricity").try_cast("double") / F.lit(1e7)).alias("eccentricity"),
-        F.col("mean_motion").try_cast("double").alias("mean_motion"),
+        decimal_number(F.col("inclination")).alias("inclination"),
+        (decimal_number(F.col("eccentricity")) / F.lit(1e7)).alias("eccentricity"),
+        decimal_number(F.col("mean_motion")).alias("mean_motion"),
         coord("x_km").alias("x_km"), coord("y_km").alias("y_km"), coord("z_km").alias("z_km"),
         F.col("fetched_date").alias("run_date"),
         F.when(~ok, F.lit(QUARANTINE_REASON)).alias("quarantine_reason"),

@@ -14,14 +14,8 @@ cross-cell matches. That halves the rows a 27-cell search would shuffle and
 compare, with no ``distinct``.
 
 Skew: a cell that holds many objects (a debris cloud, a docked stack) makes
-one join key hot. Cells above ``hot_cell_rows`` are split: the build side of a
-hot cell is divided into ``ceil(rows / hot_cell_rows)`` salt slices by a hash
-of the object number, and each probe row aimed at that cell is replicated
-once per slice, so no task receives more than about ``hot_cell_rows`` build
-rows of one cell. Hot cells are found from a small sample; there are at most
-``total_rows / hot_cell_rows`` of them, which bounds what is fetched and
-broadcast, and when there is none the plain join runs unchanged. AQE's
-skew-join splitting remains enabled as a second line.
+one join key hot. The plan is the same for every density; at run time, AQE's
+skew-join splitting deals the probe rows of such a partition to several tasks.
 """
 
 from __future__ import annotations
@@ -33,7 +27,6 @@ from pyspark.sql import functions as F
 
 from orbitguard.functions.classify import (
     CAUTION_KM, CRITICAL_KM, SCREEN_RADIUS_KM, risk_level)
-from orbitguard.functions.geometry import all_finite
 from orbitguard.operators.positions import usable_positions
 
 CONJUNCTION_COLUMNS = ["run_date", "target_number", "threat_number",
@@ -42,9 +35,6 @@ CONJUNCTION_COLUMNS = ["run_date", "target_number", "threat_number",
 # Home cell plus the 13 neighbours that come after it in lexicographic order.
 FORWARD_OFFSETS = [o for o in itertools.product((-1, 0, 1), repeat=3) if o >= (0, 0, 0)]
 
-# Build rows of one (run_date, cell) above which the cell is split into slices.
-HOT_CELL_ROWS = 100_000
-
 
 def _cells(points: DataFrame, radius_km: float) -> DataFrame:
     r = F.lit(float(radius_km))
@@ -59,19 +49,12 @@ def _offsets_column() -> F.Column:
                      for dx, dy, dz in FORWARD_OFFSETS])
 
 
-def close_pairs(points: DataFrame, radius_km: float = SCREEN_RADIUS_KM,
-                hot_cell_rows: int | None = HOT_CELL_ROWS,
-                density_source: DataFrame | None = None) -> DataFrame:
+def close_pairs(points: DataFrame, radius_km: float = SCREEN_RADIUS_KM) -> DataFrame:
     """Ordered pairs of points on the same run_date closer than ``radius_km``.
 
     ``points`` has columns run_date, number, name, x_km, y_km, z_km with finite
     coordinates and one row per (run_date, number). Returns run_date,
     target_number, threat_number, target_sat, threat_sat, distance_km.
-
-    ``density_source`` (run_date, x_km, y_km, z_km) is what hot cells are
-    estimated from; passing the raw position scan (a superset of ``points``)
-    keeps that estimate to a column-pruned scan instead of re-deriving the
-    points.
     """
     pts = _cells(points.select("run_date", "number", "name", "x_km", "y_km", "z_km"), radius_km)
 
@@ -90,33 +73,6 @@ def close_pairs(points: DataFrame, radius_km: float = SCREEN_RADIUS_KM,
                        "cx", "cy", "cz")
     keys = ["run_date", "cx", "cy", "cz"]
 
-    if hot_cell_rows:
-        # Cells holding more than hot_cell_rows build rows, estimated from a
-        # Bernoulli sample (the estimate only sets how finely a cell is split;
-        # every row still takes part). At most N / hot_cell_rows such cells
-        # exist, so the broadcast table is small by construction.
-        fraction = min(1.0, 200.0 / hot_cell_rows)
-        src = points if density_source is None else density_source
-        src = _cells(src.select("run_date", "x_km", "y_km", "z_km"), radius_km)
-        hot = (src.sample(fraction=fraction, seed=17).groupBy(*keys).count()
-               .withColumn("est", F.col("count") / F.lit(fraction))
-               .where(F.col("est") > hot_cell_rows)
-               .select(*keys, F.ceil(F.col("est") / F.lit(hot_cell_rows)).cast("int").alias("slices")))
-        # The estimate is at most N / hot_cell_rows rows; fetching it lets the
-        # common case (no hot cell) keep the plain join with no extra stages.
-        hot_rows = hot.collect()
-    if hot_cell_rows and hot_rows:
-        hot = F.broadcast(points.sparkSession.createDataFrame(hot_rows, hot.schema))
-        build = (build.join(hot, keys, "left")
-                 .withColumn("salt", F.when(F.col("slices").isNull(), F.lit(0))
-                             .otherwise(F.pmod(F.xxhash64("b_number"), F.col("slices")).cast("int")))
-                 .drop("slices"))
-        probe = (probe.join(hot, keys, "left")
-                 .withColumn("salt", F.explode(F.sequence(
-                     F.lit(0), F.coalesce(F.col("slices"), F.lit(1)) - 1)))
-                 .drop("slices"))
-        keys = keys + ["salt"]
-
     r2 = F.lit(float(radius_km) * float(radius_km))
     dx = F.col("ax") - F.col("bx")
     dy = F.col("ay") - F.col("by")
@@ -143,24 +99,19 @@ def close_pairs(points: DataFrame, radius_km: float = SCREEN_RADIUS_KM,
 
 
 def screen_points(current: DataFrame, radius_km: float = SCREEN_RADIUS_KM,
-                  critical_km: float = CRITICAL_KM, caution_km: float = CAUTION_KM,
-                  hot_cell_rows: int | None = HOT_CELL_ROWS,
-                  density_source: DataFrame | None = None) -> DataFrame:
+                  critical_km: float = CRITICAL_KM, caution_km: float = CAUTION_KM) -> DataFrame:
     """Conjunctions from usable current positions (one row per number and day)."""
     points = current.select("run_date", F.col("satellite_number").alias("number"),
                             F.col("satellite_name").alias("name"), "x_km", "y_km", "z_km")
-    pairs = close_pairs(points, radius_km, hot_cell_rows, density_source)
+    pairs = close_pairs(points, radius_km)
     return (pairs.withColumn("risk_level", risk_level(F.col("distance_km"), critical_km, caution_km))
             .select(*CONJUNCTION_COLUMNS))
 
 
 def conjunction_screen(positions: DataFrame, radius_km: float = SCREEN_RADIUS_KM,
-                       critical_km: float = CRITICAL_KM, caution_km: float = CAUTION_KM,
-                       hot_cell_rows: int | None = HOT_CELL_ROWS) -> DataFrame:
+                       critical_km: float = CRITICAL_KM, caution_km: float = CAUTION_KM) -> DataFrame:
     """Ordered conjunctions (both directions) of the current usable positions."""
-    finite = positions.where(all_finite(F.col("x_km"), F.col("y_km"), F.col("z_km")))
-    return screen_points(usable_positions(positions), radius_km, critical_km, caution_km,
-                         hot_cell_rows, density_source=finite)
+    return screen_points(usable_positions(positions), radius_km, critical_km, caution_km)
 
 
 # DuckDB statement of the screen over a ``sat_positions`` view, by brute force

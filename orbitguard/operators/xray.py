@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orbitguard.functions.texts import instant
 from orbitguard.functions.classify import flare_class, peak_flux, usable_flux
 
 READING_KEY = ["band", "satellite", "energy", "time_tag"]
@@ -68,12 +69,12 @@ def observed_readings(readings: DataFrame) -> DataFrame:
     with the latest fetched_date, then the largest flux, is kept, by a
     map-side combined ``max(struct(...))``. Unparseable time tags are dropped.
     """
-    inst = F.col("time_tag").try_cast("timestamp")
+    inst = instant(F.col("time_tag"))
     best = F.max(F.struct(F.col("fetched_date").alias("f"), F.col("flux").alias("flux")))
     return (readings.where(inst.isNotNull())
             .groupBy(*READING_KEY).agg(best.alias("b"))
             .select(*READING_KEY, F.col("b.flux").alias("flux"), F.col("b.f").alias("fetched_date"),
-                    F.col("time_tag").try_cast("timestamp").alias("instant"))
+                    instant(F.col("time_tag")).alias("instant"))
             .withColumn("obs_date", F.to_date(F.col("instant"))))
 
 
@@ -123,7 +124,7 @@ def xray_flare_episodes(readings: DataFrame, level: float = M_LEVEL) -> DataFram
 def xray_coverage_gaps(readings: DataFrame) -> DataFrame:
     """Intervals between consecutive instants of a channel longer than twice its cadence."""
     inst = (readings.where(F.col("satellite").isNotNull())
-            .select("satellite", "energy", F.col("time_tag").try_cast("timestamp").alias("t"))
+            .select("satellite", "energy", instant(F.col("time_tag")).alias("t"))
             .where(F.col("t").isNotNull()).distinct()
             .withColumn("day", F.to_date("t")))
     keys = ["satellite", "energy"]

@@ -45,19 +45,12 @@ def shared_work_dir(spark: SparkSession) -> str:
 
     Jobs that must write intermediate or result tables (checkpoints, stores,
     stream state) place them here, never on a machine-local folder. The
-    setting is read from the session; callers set it only where it is unset,
-    as tests do. Where it is unset, a folder under the session's warehouse
-    directory is used.
+    setting is read from the session; where it is unset, this fails, as any
+    other folder might be one that only this machine sees.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        # Unset: use a folder under the session's table warehouse, which is the
-        # cluster's shared table location, rather than a machine-local folder.
-        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-        path = f"{warehouse}/orbitguard-work"
-        spark.sparkContext.setCheckpointDir(path)
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return path.rstrip("/")
 
 

@@ -24,6 +24,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orbitguard.functions.texts import instant
 from orbitguard.functions.classify import flare_class, peak_flux
 from orbitguard.operators import neo
 from orbitguard.operators import screening as scr
@@ -202,7 +203,7 @@ def xray_peaks_stream(spark: SparkSession, tables_dir: str, root: str,
     hour_schema = "hour_start timestamp, reading_count bigint, peak_flux double, flare_class string"
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        inst = F.col("time_tag").try_cast("timestamp")
+        inst = instant(F.col("time_tag"))
         fresh = (batch.where(inst.isNotNull())
                  .select(*READING_KEY, "fetched_date", "flux",
                          F.date_trunc("hour", inst).alias("hour_start")))

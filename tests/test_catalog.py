@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
+from pyspark.sql import functions as F
+
+from orbitguard.functions.texts import decimal_number, instant
 from orbitguard.operators import catalog as cat
 
 DAY = dt.date(2026, 4, 1)
@@ -52,3 +56,17 @@ def test_decode_fields(spark):
         34.2682, 348.7242, 331.7664, 19.3264, 10.82419157)
     b = out["00006"]
     assert b.epoch is not None and b.bstar is None and b.mean_motion is None
+
+
+def test_large_document_is_read_in_one_pass(spark):
+    started = time.monotonic()
+    assert cat.catalog_extract(_docs(spark, [f"SAT A\n{L1}\n{L2}\n" * 15_000])).count() == 15_000
+    assert time.monotonic() - started < 60
+
+
+def test_only_decimal_numbers_and_whole_instants_are_read(spark):
+    texts = ["1.5", " -2e3 ", ".5", "7.", "1.5d", "NaN", "Infinity", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in df.select(decimal_number(F.col("t"))).collect()] == [1.5, -2000.0, 0.5, 7.0, None, None, None, None, None]
+    df = spark.createDataFrame([("2026-03-05T01:40:00Z",), ("12:30",), ("2026",), ("x",)], "t string")
+    assert [r[0] is not None for r in df.select(instant(F.col("t"))).collect()] == [True, False, False, False]

@@ -34,15 +34,14 @@ def test_limits_and_corner(spark):
     assert len(got) == 8
 
 
-def test_salted_hot_cell_equals_plain(spark):
-    rows = [(str(i), 7000.0 + (i % 7), float(i % 5), float(i % 3)) for i in range(60)]
+def test_dense_cell_equals_comparison_of_all_pairs(spark):
+    rows = [(str(i), 7000.0 + 9 * (i % 7), 8.0 * (i % 5), 30.0 * (i % 3)) for i in range(60)]
     rows += [(str(100 + i), 7000.0 + 40.0 * i, 20.0, 0.0) for i in range(10)]
     pts = _points(spark, rows).selectExpr("run_date", "satellite_number AS number",
                                           "satellite_name AS name", "x_km", "y_km", "z_km")
-    plain = sorted(close_pairs(pts, hot_cell_rows=None).collect())
-    salted = sorted(close_pairs(pts, hot_cell_rows=4).collect())
-    assert plain == salted
-    assert len(plain) > 60 * 59
+    found = sorted((r.target_number, r.threat_number) for r in close_pairs(pts).collect())
+    assert found == sorted((a[0], b[0]) for a in rows for b in rows
+                           if a[0] != b[0] and sum((x - y) ** 2 for x, y in zip(a[1:], b[1:])) < 2500)
 
 
 def test_plan_has_no_nested_loop(spark, sf0001):
