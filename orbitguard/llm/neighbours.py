@@ -19,6 +19,7 @@ from pyspark.sql import Window as W
 
 SAMPLE = 20_000      # vectors that the codebooks are fitted on
 CANDIDATES = 4_000   # vectors that a query is compared with, at least
+SHARE = 0.6          # of all vectors that a query is compared with, at least: near vectors in many dimensions lie in many cells
 CELL_ROWS = 50       # vectors in a cell, about
 CODEWORDS = 1_024    # most codewords of a half
 BLOCK = 4_096        # vectors of one cell that one task holds
@@ -49,7 +50,7 @@ def _vectors(column: pa.Array, size: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, size)
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, candidates: int = CANDIDATES) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, candidates: int = CANDIDATES, share: float = SHARE) -> DataFrame:
     """(query_id, rank, vec_id, score): the k nearest rows of ``vectors`` found for each row of ``queries`` (vec_id, embedding).
 
     ``score`` is the Euclidean distance in double precision; ties go to the
@@ -69,7 +70,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, cand
     if sizes is None:
         return spark.createDataFrame([], result)
     size, total = sizes
-    half = size // 2
+    half, candidates = size // 2, max(candidates, int(share * total))
     alike = W.partitionBy("embedding").orderBy("vec_id")
     rows = usable(vectors).where(F.size("embedding") == size).withColumn("copy", F.row_number().over(alike)).where(F.col("copy") <= k + 1).drop("copy")
     asked = usable(queries).where(F.size("embedding") == size)
