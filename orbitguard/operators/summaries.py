@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orbitguard.functions.classify import NO_DISTANCE
-from orbitguard.functions.geometry import LUNAR_DISTANCE_KM, altitude_band, altitude_km, shell_index, shell_label
+from orbitguard.functions.geometry import altitude_band, altitude_km, shell_index, shell_label
 from orbitguard.operators.screening import unique_pairs
 
 
@@ -242,7 +242,3 @@ def band_conjunction_rate(density: DataFrame, conjunctions: DataFrame, usable: D
                     .alias("objects_in_conjunction"),
                     (F.coalesce("conjunction_count", F.lit(0)) / F.col("satellite_count"))
                     .cast("double").alias("conjunctions_per_object")))
-
-
-def lunar_distances(km: Column) -> Column:
-    return km / F.lit(LUNAR_DISTANCE_KM)

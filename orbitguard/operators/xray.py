@@ -22,18 +22,6 @@ LONG_CHANNEL = "0.1-0.8nm"
 M_LEVEL = 1e-5
 
 
-def xray_union(primary: DataFrame, secondary: DataFrame) -> DataFrame:
-    """Both feeds' readings, repeats kept."""
-    return primary.unionByName(secondary)
-
-
-def xray_projection(raw: DataFrame, band: str, fetched_date) -> DataFrame:
-    """The four reading fields of one landed feed, plus the feed name and fetch day."""
-    return raw.select("time_tag", F.col("satellite").cast("int"), F.col("flux").cast("double"),
-                      "energy", F.lit(band).alias("band"),
-                      F.lit(fetched_date).cast("date").alias("fetched_date"))
-
-
 def xray_extract(readings: DataFrame) -> DataFrame:
     """One envelope row per fetch day: reading count, peak flux, flare class."""
     env = (readings.groupBy("fetched_date")
@@ -41,15 +29,6 @@ def xray_extract(readings: DataFrame) -> DataFrame:
     return env.withColumn("flare_class", flare_class(F.col("peak_flux")))
 
 
-def weather_envelope(readings: DataFrame) -> DataFrame:
-    """The stored envelope: the summary plus every reading of that fetch day."""
-    rec = F.struct("time_tag", "satellite", "flux", "energy", "band", "fetched_date")
-    env = (readings.groupBy("fetched_date")
-           .agg(F.collect_list(rec).alias("records"), F.count(F.lit(1)).alias("record_count"),
-                peak_flux(F.col("flux")).alias("peak_flux")))
-    return env.withColumn("flare_class", flare_class(F.col("peak_flux")))
-
-
 def flux_instrument_health(readings: DataFrame) -> DataFrame:
     f = F.col("flux")
     out = (readings.groupBy("fetched_date", "band", "satellite", "energy")
@@ -85,13 +64,6 @@ def xray_observed_daily(readings: DataFrame) -> DataFrame:
     return env.withColumn("flare_class", flare_class(F.col("peak_flux")))
 
 
-def hourly_peaks(obs: DataFrame) -> DataFrame:
-    """Per UTC hour of de-duplicated readings: count, peak flux, flare class."""
-    env = (obs.groupBy(F.date_trunc("hour", F.col("instant")).alias("hour_start"))
-           .agg(F.count(F.lit(1)).alias("reading_count"), peak_flux(F.col("flux")).alias("peak_flux")))
-    return env.withColumn("flare_class", flare_class(F.col("peak_flux")))
-
-
 def xray_flare_episodes(readings: DataFrame, level: float = M_LEVEL) -> DataFrame:
     """Maximal runs of consecutive long-channel primary readings at ``level`` or above.
 

@@ -8,6 +8,7 @@ from orbitguard.operators import catalog as cat
 from orbitguard.operators import neo
 from orbitguard.operators import xray
 from orbitguard.session import ensure_utc
+from orbitguard.sources.store import DayStore
 from orbitguard.sources.tables import read_table
 
 
@@ -17,7 +18,8 @@ def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def catalog_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cat.catalog_extract(_read(spark, tables_dir, "catalog_text"))
+    docs = _read(spark, tables_dir, "catalog_text")
+    return DayStore(spark, tables_dir).replace("catalogue", cat.catalog_extract(docs), docs, "fetched_date")
 
 
 def tle_rejected_triples(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,7 +43,8 @@ def catalog_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def neo_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return neo.neo_extract(_read(spark, tables_dir, "neo_feed"))
+    feed = _read(spark, tables_dir, "neo_feed")
+    return DayStore(spark, tables_dir).replace("asteroids", neo.neo_extract(feed), feed, "fetched_date")
 
 
 def neo_unique_approaches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,7 +61,8 @@ def neo_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def xray_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return xray.xray_extract(_read(spark, tables_dir, "xray_feed"))
+    readings = _read(spark, tables_dir, "xray_feed")
+    return DayStore(spark, tables_dir).replace("weather", xray.xray_extract(readings), readings, "fetched_date")
 
 
 def flux_instrument_health(spark: SparkSession, tables_dir: str) -> DataFrame:

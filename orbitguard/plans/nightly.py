@@ -1,14 +1,14 @@
 """The nightly flow and the trend-history maintenance job.
 
-Both write tables under the shared work folder named by the session's
-``spark.checkpoint.dir`` (a fresh run folder each call). Every stage reads
-its input back from the table the previous stage wrote, which cuts lineage
-and lets a lost executor recompute only the current stage.
+Both keep their tables in the shared work folder. Every stage reads its input
+back from the table the previous stage wrote, which cuts lineage and lets a
+lost executor recompute only the current stage; a rerun replaces its night.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,112 +17,82 @@ from orbitguard.operators import catalog as cat
 from orbitguard.operators import forecast as fc
 from orbitguard.operators import neo
 from orbitguard.operators import positions as pos
-from orbitguard.operators import propagation as prop
 from orbitguard.operators import screening as scr
 from orbitguard.operators import summaries as summ
 from orbitguard.operators import xray
-from orbitguard.session import ensure_utc, new_run_dir
-from orbitguard.sources.store import replace_days, upsert_by_key
+from orbitguard.plans.forecast import keep_forecasts
+from orbitguard.plans.screening import keep_conjunctions
+from orbitguard.session import ensure_utc
+from orbitguard.sources.store import DayStore, upsert_by_key
 from orbitguard.sources.tables import read_table
 
-TRENDS_TABLE = "conjunction_trend_history"
-
-
-def process_trend_day(spark: SparkSession, positions: DataFrame, day: dt.date,
-                      table: str, path: str) -> None:
-    """Screen one night and write its trend row, replacing any row of that night."""
-    p = positions.where(F.col("run_date") == F.lit(day))
-    row = summ.conjunction_trends(scr.conjunction_screen(p), summ.run_dates(p))
-    replace_days(spark, row, table, path, [day])
-
 
 def trend_history_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the history night by night, then rerun the latest and earliest night.
 
-    Each night is its own write (a static or dynamic partition overwrite of
-    that night only), so a stop between nights loses nothing and a rerun
-    doubles nothing. The list of nights is the calendar of run dates.
+    Each night is its own write, so a stop between nights loses nothing and a
+    rerun doubles nothing. The list of nights is the calendar of run dates.
     """
     ensure_utc(spark)
-    positions = read_table(spark, tables_dir, "sat_positions")
+    positions, store = read_table(spark, tables_dir, "sat_positions"), DayStore(spark, tables_dir)
     days = sorted(r[0] for r in positions.select("run_date").distinct().collect())
-    root = new_run_dir(spark, "trend_history")
-    table = f"{TRENDS_TABLE}_{root.rsplit('-', 1)[-1]}"
+    row = None
     for day in days + days[-1:] + days[:1]:
-        process_trend_day(spark, positions, day, table, f"{root}/history")
-    return spark.table(table).select("run_date", "conjunction_count", "critical_count",
-                                     "caution_count", "safe_count", "closest_km")
+        night = positions.where(F.col("run_date") == F.lit(day))
+        dates = spark.createDataFrame([(day,)], "run_date date")
+        row = store.replace("trend_history", summ.conjunction_trends(scr.conjunction_screen(night), dates), dates)
+    if row is None:
+        return summ.conjunction_trends(scr.conjunction_screen(positions), summ.run_dates(positions))
+    return store.read("trend_history", row.schema)
 
 
 def nightly_run(spark: SparkSession, tables_dir: str, run_date: dt.date | None = None) -> DataFrame:
-    """The whole flow for one night; returns one row per written table with its row count.
+    """The whole flow for one night, the latest by default; returns one row per table with the night's row count.
 
-    Land the catalogue text, NEO and X-ray feeds for the night; propagate
-    the night's bronze catalogue; screen the night's positions; refresh the
-    gold summaries, digest, alert outbox and forecasts; merge the forecast
-    into the recommendation store (written to a new location).
+    Land the catalogue text, NEO and X-ray feeds; split and screen the night's
+    positions; refresh summaries, digest, alert outbox and forecasts; merge the
+    forecast into the recommendation store. Running a night again replaces it.
     """
     ensure_utc(spark)
-    positions_all = read_table(spark, tables_dir, "sat_positions")
+    landed = read_table(spark, tables_dir, "sat_positions")
     if run_date is None:
-        run_date = positions_all.agg(F.max("run_date")).first()[0]
-    day = F.lit(run_date).cast("date")
-    root = new_run_dir(spark, f"nightly-{run_date}")
-    suffix = root.rsplit("-", 1)[-1]
-    written: list[tuple[str, str]] = []
-
-    def save(df: DataFrame, name: str, partition: str = "run_date",
-             sort_cols: list[str] | None = None) -> DataFrame:
-        tname = f"{name}_{suffix}"
-        replace_days(spark, df, tname, f"{root}/{name}", [run_date], partition, sort_cols)
-        written.append((name, tname))
-        return spark.table(tname)
-
-    # Land the feeds for the night.
-    docs = read_table(spark, tables_dir, "catalog_text").where(F.col("fetched_date") == day)
-    save(cat.catalog_extract(docs), "bronze_satellites", "fetched_date")
-    feed = read_table(spark, tables_dir, "neo_feed").where(F.col("fetched_date") == day)
-    save(neo.neo_extract(feed), "bronze_asteroids", "fetched_date")
-    flux = read_table(spark, tables_dir, "xray_feed").where(F.col("fetched_date") == day)
-    save(xray.weather_envelope(flux), "bronze_weather", "fetched_date")
-
-    # Propagate the night's catalogue into silver positions and quarantine.
-    records = read_table(spark, tables_dir, "tle_records").where(F.col("fetched_date") == day)
-    silver = prop.catalog_transform(records)
-    save(silver.where(F.col("quarantine_reason").isNull()).drop("quarantine_reason", "error_code"),
-         "silver_positions")
-    save(silver.where(F.col("quarantine_reason").isNotNull()), "silver_quarantine")
-
-    # Screen the night's propagated positions (the landed position table).
-    night = positions_all.where(F.col("run_date") == day)
-    conj = save(scr.conjunction_screen(night), "fact_collision_risks",
-                sort_cols=["distance_km", "target_number", "threat_number"])
-    days = summ.run_dates(night)
+        run_date = landed.agg(F.max("run_date")).first()[0]
+    day, store = F.lit(run_date).cast("date"), DayStore(spark, tables_dir)
+    dates = spark.createDataFrame([(run_date,)], "run_date date")
+    fetched = dates.withColumnRenamed("run_date", "fetched_date")
+    written: dict[str, DataFrame] = {}
+
+    def keep(name: str, rows: DataFrame) -> DataFrame:
+        by_fetch = "fetched_date" in rows.columns
+        written[name] = store.replace(name, rows, fetched if by_fetch else dates, "fetched_date" if by_fetch else "run_date")
+        return written[name]
+
+    def feed(name: str) -> DataFrame:
+        return read_table(spark, tables_dir, name).where(F.col("fetched_date") == day)
+
+    keep("catalogue", cat.catalog_extract(feed("catalog_text")))
+    keep("asteroids", neo.neo_extract(feed("neo_feed")))
+    keep("weather_readings", feed("xray_feed"))
+    keep("weather", xray.xray_extract(feed("xray_feed")))
+
+    night = landed.where(F.col("run_date") == day)
+    keep("positions", pos.valid_positions(night))
+    keep("position_quarantine", pos.position_quarantine(night))
+    written["conjunctions"] = conj = keep_conjunctions(store, night)
     usable = pos.usable_positions(night)
-    save(summ.risk_summary(conj, days), "risk_summary")
-    save(summ.orbital_density(usable).drop("band_index"), "orbital_density")
-    save(summ.distance_distribution(conj).drop("bucket_index"), "distance_distribution")
-    save(summ.most_dangerous_satellites(conj), "most_dangerous_satellites")
-    save(summ.conjunction_trends(conj, days), "conjunction_trends")
-    digest = save(summ.nightly_risk_digest(conj, days), "risk_digest")
-    save(summ.critical_alerts(digest), "alert_outbox")
-
-    # Forecast the closest critical pairs and merge into the store.
-    cand = fc.forecast_candidates(conj)
-    avoid = fc.avoidance_forecast(cand, usable)
-    save(fc.trajectory_72h(cand, usable), "trajectories")
-    save(fc.trajectory_summary_rows(avoid), "trajectory_summaries")
-    store = read_table(spark, tables_dir, "recommendation_store")
-    merged = upsert_by_key(store, fc.recommendation_rows(avoid), ["item_key"])
-    merged.write.mode("error").parquet(f"{root}/recommendations")
-    written.append(("recommendations", None))
-
-    counts = []
-    for name, tname in written:
-        df = spark.table(tname) if tname else spark.read.parquet(f"{root}/recommendations")
-        counts.append(df.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("table"), F.lit(run_date).cast("date").alias("run_date"), "rows"))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    keep("risk_summary", summ.risk_summary(conj, dates))
+    keep("orbital_density", summ.orbital_density(usable).drop("band_index"))
+    keep("distance_distribution", summ.distance_distribution(conj).drop("bucket_index"))
+    keep("most_dangerous_satellites", summ.most_dangerous_satellites(conj))
+    keep("conjunction_trends", summ.conjunction_trends(conj, dates))
+    keep("alert_outbox", summ.critical_alerts(keep("risk_digest", summ.nightly_risk_digest(conj, dates))))
+
+    candidates = fc.forecast_candidates(conj)
+    keep("trajectories", fc.trajectory_72h(candidates, usable))
+    written["avoidance"] = made = keep_forecasts(store, candidates, usable, dates)
+    earlier = read_table(spark, tables_dir, "recommendation_store").where(F.col("run_date") == day)
+    keep("recommendations", upsert_by_key(earlier, fc.recommendation_rows(made), ["item_key"]))
+
+    counts = [rows.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), day.alias("run_date"), "rows")
+              for name, rows in written.items()]
+    return reduce(DataFrame.unionByName, counts)

@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 from orbitguard.functions.classify import NO_DISTANCE
 from orbitguard.operators import positions as pos
-from orbitguard.operators import screening as scr
 from orbitguard.operators import summaries as summ
+from orbitguard.plans import forecast
 from orbitguard.plans import screening as jobs
-from orbitguard.sources.tables import read_table
 
 
 def latest_date(conjunctions: DataFrame) -> DataFrame:
@@ -56,24 +55,22 @@ def closest_conjunctions(spark: SparkSession, tables_dir: str, k: int = 20) -> D
 
 
 def density_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
-    p = jobs._positions(spark, tables_dir)
-    usable = pos.usable_positions(p)
-    latest = latest_date(scr.screen_points(usable))
-    dens = on_latest(summ.orbital_density(usable), latest)
+    conj, p = jobs.screened(spark, tables_dir)
+    dens = summ.orbital_density(pos.usable_positions(on_latest(p, latest_date(conj))))
     out = _ranked(dens, [F.col("satellite_count").desc(), F.col("band_index").asc()])
     return out.select("rank", "altitude_band", "satellite_count")
 
 
 def distribution_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     conj = jobs.conjunction_screen(spark, tables_dir)
-    dist = on_latest(summ.distance_distribution(conj), latest_date(conj))
+    dist = summ.distance_distribution(on_latest(conj, latest_date(conj)))
     out = _ranked(dist, [F.col("pair_count").desc(), F.col("bucket_index").asc()])
     return out.select("rank", "distance_bucket", "pair_count", "risk_level")
 
 
 def dangerous_top(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     conj = jobs.conjunction_screen(spark, tables_dir)
-    top100 = on_latest(summ.most_dangerous_satellites(conj), latest_date(conj)).drop("rank")
+    top100 = summ.most_dangerous_satellites(on_latest(conj, latest_date(conj))).drop("rank")
     out = _ranked(top100, [F.col("critical_events").desc(), F.col("conjunction_count").desc(),
                            F.col("satellite_number").asc()], k)
     return out.select("rank", "satellite_number", "satellite", "conjunction_count",
@@ -88,21 +85,16 @@ def recent_trends(spark: SparkSession, tables_dir: str, k: int = 30) -> DataFram
 
 
 def latest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    conj, p = jobs._conjunctions(spark, tables_dir)
-    return on_latest(summ.risk_summary(conj, summ.run_dates(p)), latest_date(conj))
+    conj, p = jobs.screened(spark, tables_dir)
+    latest = latest_date(conj)
+    return summ.risk_summary(on_latest(conj, latest), on_latest(summ.run_dates(p), latest))
 
 
 def top_recommendations(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    from orbitguard.plans.forecast import merged_recommendations
-    conj = jobs.conjunction_screen(spark, tables_dir)
-    store = merged_recommendations(spark, tables_dir)
-    day = on_latest(store, latest_date(conj))
+    made = forecast.forecasts(spark, tables_dir)
+    day = on_latest(forecast.merged_recommendations(spark, tables_dir, made), latest_date(made.conjunctions))
     order = [F.coalesce(F.col("closest_km"), F.lit(NO_DISTANCE)), F.col("target_number"),
              F.col("threat_number")]
     out = _ranked(day, order, k)
     return out.select("rank", "run_date", "target_number", "threat_number", "target_sat",
                       "threat_sat", "recommendation", "maneuver_hour", "closest_km")
-
-
-def read_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "sat_positions")

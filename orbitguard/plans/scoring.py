@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from orbitguard.operators import positions as pos
 from orbitguard.operators import scoring as sc
-from orbitguard.operators import screening as scr
-from orbitguard.session import ensure_utc
+from orbitguard.plans.screening import screened
 from orbitguard.sources.tables import read_table
 
 # Labels of run dates before this day train the model; later days are scored.
@@ -18,9 +17,8 @@ TRAIN_CUTOFF = dt.date(2026, 4, 1)
 
 
 def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ensure_utc(spark)
-    usable = pos.usable_positions(read_table(spark, tables_dir, "sat_positions"))
-    return sc.pair_features(scr.screen_points(usable), usable)
+    conj, p = screened(spark, tables_dir)
+    return sc.pair_features(conj, pos.usable_positions(p))
 
 
 def pair_features(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,6 +1,10 @@
 """Jobs over the propagated positions: the silver split, the conjunction
 screen and the gold summaries. Each job takes the session and the folder
-that holds the landed tables and returns a DataFrame."""
+that holds the landed tables and returns a DataFrame.
+
+The conjunctions are screened once per job, written by day and read back;
+summaries are built from that table and kept beside it.
+"""
 
 from __future__ import annotations
 
@@ -11,117 +15,134 @@ from orbitguard.operators import positions as pos
 from orbitguard.operators import screening as scr
 from orbitguard.operators import summaries as summ
 from orbitguard.session import ensure_utc
+from orbitguard.sources.store import DayStore
 from orbitguard.sources.tables import read_table
 
 
-def _positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_utc(spark)
     return read_table(spark, tables_dir, "sat_positions")
 
 
-def _conjunctions(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    p = _positions(spark, tables_dir)
-    return scr.conjunction_screen(p), p
+def keep_conjunctions(store: DayStore, positions: DataFrame) -> DataFrame:
+    """Screen the positions and replace their nights in the conjunction table, closest pairs first."""
+    return store.replace("conjunctions", scr.conjunction_screen(positions), summ.run_dates(positions),
+                         band=F.floor("distance_km"), order=("distance_km", "target_number", "threat_number"))
+
+
+def screened(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(conjunctions as written, positions) of all nights."""
+    p = positions(spark, tables_dir)
+    return keep_conjunctions(DayStore(spark, tables_dir), p), p
+
+
+def _kept(spark: SparkSession, tables_dir: str, name: str, rows: DataFrame, p: DataFrame) -> DataFrame:
+    return DayStore(spark, tables_dir).replace(name, rows, summ.run_dates(p))
 
 
 def positions_current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pos.positions_current(_positions(spark, tables_dir))
+    return pos.positions_current(positions(spark, tables_dir))
 
 
 def valid_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pos.valid_positions(_positions(spark, tables_dir))
+    p = positions(spark, tables_dir)
+    return _kept(spark, tables_dir, "positions", pos.valid_positions(p), p)
 
 
 def position_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pos.position_quarantine(_positions(spark, tables_dir))
+    p = positions(spark, tables_dir)
+    return _kept(spark, tables_dir, "position_quarantine", pos.position_quarantine(p), p)
 
 
 def quality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pos.quality_counts(_positions(spark, tables_dir))
+    return pos.quality_counts(positions(spark, tables_dir))
 
 
 def late_recomputations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pos.late_recomputations(_positions(spark, tables_dir))
+    return pos.late_recomputations(positions(spark, tables_dir))
 
 
 def name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pos.name_collisions(_positions(spark, tables_dir))
+    return pos.name_collisions(positions(spark, tables_dir))
 
 
 def distinct_objects_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pos.distinct_objects_approx(_positions(spark, tables_dir))
+    return pos.distinct_objects_approx(positions(spark, tables_dir))
 
 
 def conjunction_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _conjunctions(spark, tables_dir)[0]
+    return screened(spark, tables_dir)[0]
 
 
 def conjunction_pairs_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scr.unique_pairs(_conjunctions(spark, tables_dir)[0])
+    return scr.unique_pairs(screened(spark, tables_dir)[0])
 
 
 def risk_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    conj, p = _conjunctions(spark, tables_dir)
-    return summ.risk_summary(conj, summ.run_dates(p))
+    conj, p = screened(spark, tables_dir)
+    return _kept(spark, tables_dir, "risk_summary", summ.risk_summary(conj, summ.run_dates(p)), p)
 
 
 def conjunction_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
-    conj, p = _conjunctions(spark, tables_dir)
-    return summ.conjunction_trends(conj, summ.run_dates(p))
+    conj, p = screened(spark, tables_dir)
+    return _kept(spark, tables_dir, "conjunction_trends", summ.conjunction_trends(conj, summ.run_dates(p)), p)
 
 
 def orbital_density(spark: SparkSession, tables_dir: str) -> DataFrame:
-    usable = pos.usable_positions(_positions(spark, tables_dir))
-    return summ.orbital_density(usable).drop("band_index")
+    p = positions(spark, tables_dir)
+    density = summ.orbital_density(pos.usable_positions(p)).drop("band_index")
+    return _kept(spark, tables_dir, "orbital_density", density, p)
 
 
 def distance_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summ.distance_distribution(_conjunctions(spark, tables_dir)[0]).drop("bucket_index")
+    conj, p = screened(spark, tables_dir)
+    return _kept(spark, tables_dir, "distance_distribution", summ.distance_distribution(conj).drop("bucket_index"), p)
 
 
 def most_dangerous_satellites(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summ.most_dangerous_satellites(_conjunctions(spark, tables_dir)[0])
+    conj, p = screened(spark, tables_dir)
+    return _kept(spark, tables_dir, "most_dangerous_satellites", summ.most_dangerous_satellites(conj), p)
 
 
 def top_critical_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summ.top_critical_pairs(_conjunctions(spark, tables_dir)[0])
+    return summ.top_critical_pairs(screened(spark, tables_dir)[0])
 
 
 def nightly_risk_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    conj, p = _conjunctions(spark, tables_dir)
-    return summ.nightly_risk_digest(conj, summ.run_dates(p))
+    conj, p = screened(spark, tables_dir)
+    return _kept(spark, tables_dir, "risk_digest", summ.nightly_risk_digest(conj, summ.run_dates(p)), p)
 
 
 def critical_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summ.critical_alerts(nightly_risk_digest(spark, tables_dir))
+    digest = nightly_risk_digest(spark, tables_dir)
+    return _kept(spark, tables_dir, "alert_outbox", summ.critical_alerts(digest), digest)
 
 
 def distance_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    conj, p = _conjunctions(spark, tables_dir)
+    conj, p = screened(spark, tables_dir)
     return summ.distance_quantiles_approx(conj, summ.run_dates(p))
 
 
 def object_conjunction_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summ.object_conjunction_history(_conjunctions(spark, tables_dir)[0])
+    return summ.object_conjunction_history(screened(spark, tables_dir)[0])
 
 
 def persistent_pairs(spark: SparkSession, tables_dir: str, min_days: int = 3) -> DataFrame:
-    return summ.persistent_pairs(_conjunctions(spark, tables_dir)[0], min_days)
+    return summ.persistent_pairs(screened(spark, tables_dir)[0], min_days)
 
 
 def conjunction_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
-    conj, p = _conjunctions(spark, tables_dir)
+    conj, p = screened(spark, tables_dir)
     return summ.conjunction_churn(conj, summ.run_dates(p))
 
 
 def band_conjunction_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    p = _positions(spark, tables_dir)
+    conj, p = screened(spark, tables_dir)
     usable = pos.usable_positions(p)
-    conj = scr.screen_points(usable)
     density = summ.orbital_density(usable)
     return summ.band_conjunction_rate(density, conj, usable)
 
 
 def collision_probability(spark: SparkSession, tables_dir: str, sigma_km: float = 1.0) -> DataFrame:
     from orbitguard.operators.scoring import collision_probability as pc
-    return pc(_conjunctions(spark, tables_dir)[0], sigma_km)
+    return pc(screened(spark, tables_dir)[0], sigma_km)

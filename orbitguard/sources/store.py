@@ -1,18 +1,22 @@
-"""Sinks: day-partitioned tables that a rerun replaces day by day, keyed
-upserts into result stores, and an outbox of alert rows.
+"""Tables that jobs keep: by day, so that a rerun replaces the days it processed.
 
-Writers use dynamic partition overwrite, so writing a night replaces that
-night only. A night that yields no rows would leave its old partition in
-place under dynamic overwrite; ``replace_days`` then overwrites that
-partition with nothing through a static-partition insert.
+Every write is a new version in a folder of its own. A small table beside the
+rows says which days each version covers; it is written last, so a write that
+stops half-way is never seen. Readers take each day from its newest version.
+Nothing is deleted, and a table can be read while a rerun writes it; removing
+old versions is left to whoever runs the store.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+import hashlib
+import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
+
+from orbitguard.session import shared_work_dir
 
 
 def upsert_by_key(existing: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
@@ -27,99 +31,39 @@ def upsert_by_key(existing: DataFrame, new: DataFrame, keys: list[str]) -> DataF
     return kept.unionByName(new.select(*cols))
 
 
-def write_partitioned(df: DataFrame, path: str, partition_col: str = "run_date",
-                      sort_cols: list[str] | None = None, fmt: str = "parquet") -> None:
-    """Write ``df`` partitioned by day, replacing only the days present in ``df``."""
-    out = df
-    if sort_cols:
-        out = out.repartition(partition_col).sortWithinPartitions(partition_col, *sort_cols)
-    (out.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col)
-     .format(fmt)
-     .save(path))
-
-
-def ensure_day_table(spark: SparkSession, name: str, path: str, df: DataFrame,
-                     partition_col: str = "run_date") -> None:
-    """Register a day-partitioned Parquet table ``name`` at ``path`` (if not yet known)."""
-    if spark.catalog.tableExists(name):
-        return
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-    existed = table_exists(spark, path)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS `{name}` ({cols}) USING parquet "
-              f"PARTITIONED BY (`{partition_col}`) LOCATION '{path}'")
-    if existed:
-        spark.sql(f"MSCK REPAIR TABLE `{name}`")
-
-
-def replace_days(spark: SparkSession, df: DataFrame, name: str, path: str, days: list,
-                 partition_col: str = "run_date", sort_cols: list[str] | None = None) -> None:
-    """Make table ``name`` (at ``path``) hold exactly ``df``'s rows for each of ``days``.
-
-    Days with rows are written in one dynamic-overwrite insert. A processed
-    day without rows is overwritten by a static-partition insert of nothing,
-    so Spark itself clears that day; no path is removed by this code. ``days``
-    is the list of nights the job processed (calendar-sized, not data).
-    """
-    ordered = df.select(*[c for c in df.columns if c != partition_col], partition_col)
-    ensure_day_table(spark, name, path, ordered, partition_col)
-    present = {r[0] for r in ordered.select(partition_col).distinct().collect()}
-    if present:
-        out = ordered
-        if sort_cols:
-            out = out.repartition(partition_col).sortWithinPartitions(partition_col, *sort_cols)
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        out.write.insertInto(name, overwrite=True)
-    view = f"_empty_{name}"
-    ordered.where(F.lit(False)).drop(partition_col).createOrReplaceTempView(view)
-    for day in days:
-        if day not in present:
-            spark.sql(f"INSERT OVERWRITE TABLE `{name}` PARTITION (`{partition_col}` = "
-                      f"DATE'{_day_text(day)}') SELECT * FROM `{view}`")
-    spark.catalog.refreshTable(name)
-
-
-def _day_text(day) -> str:
-    return day.isoformat() if isinstance(day, (dt.date, dt.datetime)) else str(day)
-
-
-def read_partitioned(spark: SparkSession, path: str, schema=None, fmt: str = "parquet") -> DataFrame:
-    reader = spark.read.format(fmt)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.load(path)
-
-
-def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(conf).exists(p))
-
-
-def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> DataFrame:
-    """Make a written table queryable by name (a temp view over its files)."""
-    df = spark.read.format(fmt).load(path)
-    df.createOrReplaceTempView(name)
-    return df
-
-
-def upsert_store(spark: SparkSession, store_path: str | None, new: DataFrame, keys: list[str],
-                 out_path: str) -> DataFrame:
-    """Merge ``new`` into the store at ``store_path`` and write it to ``out_path``.
-
-    The result goes to a new location, never the one being read; callers
-    switch to it after the write commits.
-    """
-    if store_path and table_exists(spark, store_path):
-        merged = upsert_by_key(spark.read.parquet(store_path), new, keys)
-    else:
-        merged = new
-    merged.write.mode("error").parquet(out_path)
-    return spark.read.parquet(out_path)
-
-
-def append_outbox(df: DataFrame, path: str, partition_col: str = "run_date") -> None:
-    """Alerts are written per day; a rerun of a day replaces that day's alert."""
-    write_partitioned(df.withColumn("queued_at", F.current_timestamp()), path, partition_col)
+class DayStore:
+    """The tables kept for one folder of input tables, under fixed names in the shared work folder."""
+
+    def __init__(self, spark: SparkSession, tables_dir: str):
+        self.spark = spark
+        source = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+        self.root = f"{shared_work_dir(spark)}/tables-{source}"
+
+    def replace(self, name: str, rows: DataFrame, days: DataFrame, by: str = "run_date",
+                band: Column | None = None, order: tuple[str, ...] = ()) -> DataFrame:
+        """Make table ``name`` hold exactly ``rows`` for each of ``days``; returns the rows as written.
+
+        ``days`` has the column ``by``, one row per processed day; a day that
+        yields no rows is emptied. With ``order``, rows lie in a folder per day
+        in that order; ``band`` then deals a day to several tasks, each holding
+        whole bands. The table's current rows are also a view called ``name``.
+        """
+        version, columns, schema = time.time_ns(), rows.columns, rows.schema
+        path = f"{self.root}/{name}/rows/version={version}"
+        if order:
+            (rows.repartition(by, *([] if band is None else [band])).sortWithinPartitions(by, *order)
+             .write.partitionBy(by).parquet(path))
+        else:
+            rows.write.parquet(path)
+        days.select(by).distinct().coalesce(1).write.parquet(f"{self.root}/{name}/days/version={version}")
+        self.read(name, schema, by).createOrReplaceTempView(name)
+        return self.spark.read.schema(schema).parquet(path).select(*columns)
+
+    def read(self, name: str, schema: StructType, by: str = "run_date") -> DataFrame:
+        """The table's current rows: each day from the newest version that covers it."""
+        done = self.spark.read.parquet(f"{self.root}/{name}/days")
+        newest = done.groupBy(by).agg(F.max(F.col("version").cast("long")).alias("version"))
+        versions = StructType(list(schema.fields)).add("version", LongType())
+        rows = self.spark.read.schema(versions).parquet(f"{self.root}/{name}/rows")
+        # One row per day of the calendar.
+        return rows.join(F.broadcast(newest), [by, "version"], "left_semi").select(*schema.names)

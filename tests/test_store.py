@@ -1,27 +1,38 @@
-"""Sinks: a rerun replaces only the days it processed, also when a day is empty;
-merging the same rows twice changes nothing."""
+"""Stores: a rerun replaces only the days it processed, also when a day is empty;
+merging the same rows twice changes nothing; a night run twice is kept once."""
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
 
-from orbitguard.session import new_run_dir
-from orbitguard.sources.store import replace_days, upsert_by_key
+from pyspark.sql import functions as F
+
+from orbitguard.plans.nightly import nightly_run
+from orbitguard.plans.screening import conjunction_screen, nightly_risk_digest
+from orbitguard.sources.store import DayStore, upsert_by_key
 
 D1, D2 = dt.date(2026, 4, 1), dt.date(2026, 4, 2)
 
 
 def test_rerun_replaces_days(spark):
-    root = new_run_dir(spark, "store-test")
-    name = f"t_{uuid.uuid4().hex[:8]}"
-    schema = "v int, run_date date"
-    replace_days(spark, spark.createDataFrame([(1, D1)], schema), name, root, [D1])
-    replace_days(spark, spark.createDataFrame([(2, D2)], schema), name, root, [D2])
-    replace_days(spark, spark.createDataFrame([(3, D2), (4, D2)], schema), name, root, [D2])
-    assert sorted(tuple(r) for r in spark.table(name).collect()) == [(1, D1), (3, D2), (4, D2)]
-    replace_days(spark, spark.createDataFrame([], schema), name, root, [D2])
-    assert sorted(tuple(r) for r in spark.table(name).collect()) == [(1, D1)]
+    store = DayStore(spark, uuid.uuid4().hex)
+    for order in ((), ("v",)):
+        name = f"t{len(order)}"
+
+        def put(rows, *days):
+            df = spark.createDataFrame(rows, "v int, run_date date")
+            written = store.replace(name, df, spark.createDataFrame([(d,) for d in days], "run_date date"), order=order)
+            assert sorted(map(tuple, written.collect())) == sorted(rows)
+            return sorted(map(tuple, store.read(name, df.schema).collect()))
+
+        assert put([], D1) == []
+        assert put([(1, D1)], D1) == [(1, D1)]
+        assert put([(2, D2)], D2) == [(1, D1), (2, D2)]
+        assert put([(3, D2), (4, D2)], D2) == [(1, D1), (3, D2), (4, D2)]
+        assert put([], D2) == [(1, D1)]
+        assert put([(5, D2)], D1, D2) == [(5, D2)]
+        assert [tuple(r) for r in spark.table(name).collect()] == [(5, D2)]
 
 
 def test_upsert_is_idempotent(spark):
@@ -32,3 +43,23 @@ def test_upsert_is_idempotent(spark):
     twice = upsert_by_key(once, new, ["k"])
     assert sorted(once.collect()) == sorted(twice.collect()) == sorted(
         spark.createDataFrame([("a", 1), ("b", 20), ("c", 30)], schema).collect())
+
+
+def test_a_night_run_twice_is_kept_once(spark, sf0001):
+    whole = conjunction_screen(spark, sf0001)
+    before = sorted(whole.collect())
+    first = sorted(nightly_run(spark, sf0001).collect())
+    assert sorted(nightly_run(spark, sf0001).collect()) == first
+    assert sorted(DayStore(spark, sf0001).read("conjunctions", whole.schema).collect()) == before
+    rows = {r.table: r.rows for r in first}
+    night = whole.where(F.col("run_date") == first[0].run_date)
+    assert rows["conjunctions"] == night.count() and rows["risk_summary"] == 1
+
+
+def test_conjunctions_are_stored_in_order_and_read_back(spark, sf0001):
+    digest = nightly_risk_digest(spark, sf0001)
+    assert "Join" not in digest._jdf.queryExecution().toString()
+    rows = conjunction_screen(spark, sf0001).withColumn("file", F.input_file_name()).collect()
+    for file in {r.file for r in rows}:
+        km = [r.distance_km for r in rows if r.file == file]
+        assert km == sorted(km)
