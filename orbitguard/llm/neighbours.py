@@ -20,8 +20,8 @@ from pyspark.sql import Window as W
 SAMPLE = 20_000      # vectors that the codebooks are fitted on
 CANDIDATES = 4_000   # vectors that a query is compared with, at least
 SHARE = 0.6          # of all vectors that a query is compared with, at least: near vectors in many dimensions lie in many cells
-CELL_ROWS = 50       # vectors in a cell, about
-CODEWORDS = 1_024    # most codewords of a half
+CELL_ROWS = 50       # vectors in a cell, at least, on average
+CODEWORDS = 16       # most codewords of a half: a query's partial results grow with the cells it visits, so their number is bounded
 BLOCK = 4_096        # vectors of one cell that one task holds
 
 
