@@ -68,6 +68,21 @@ def latest_labels(labels: DataFrame) -> DataFrame:
             .select("run_date", "number_a", "number_b", F.col("b.outcome").alias("outcome")))
 
 
+def probability_calibration(probabilities: DataFrame, labels: DataFrame) -> DataFrame:
+    """Labelled pairs per tenth of the collision probability, and the share of them that analysts confirmed.
+
+    Range r holds probabilities from r/10 to below (r+1)/10; the last one also
+    holds 1. Labels of pairs without a conjunction are left out.
+    """
+    pairs = probabilities.select("run_date", F.col("target_number").alias("number_a"), F.col("threat_number").alias("number_b"), "pc")
+    pc_range = sum((F.col("pc") >= F.lit(r / 10)).cast("int") for r in range(1, 10))
+    return (latest_labels(labels).join(pairs, ["run_date", "number_a", "number_b"])
+            .groupBy(pc_range.alias("pc_range"))
+            .agg(F.count(F.lit(1)).alias("labelled_pairs"), F.count_if(F.col("outcome") == 1).alias("confirmed"),
+                 F.avg("pc").alias("mean_pc"))
+            .withColumn("confirmed_share", F.col("confirmed") / F.col("labelled_pairs")))
+
+
 def labelled_features(features: DataFrame, labels: DataFrame) -> DataFrame:
     """Features of the unordered pair (lower number as target) joined to its label."""
     lab = latest_labels(labels)

@@ -289,7 +289,7 @@ FROM xray_feed GROUP BY ALL
 XRAY_OBSERVED_DAILY_SQL = f"""
 WITH r AS (
   SELECT band, satellite, energy, time_tag,
-         arg_max(flux, [epoch(fetched_date)::DOUBLE, flux]) AS flux
+         arg_max(flux, [epoch(fetched_date)::DOUBLE, CASE WHEN isnan(flux) OR flux IS NULL THEN '-infinity' ELSE flux END]) AS flux
   FROM xray_feed WHERE try_cast(time_tag AS TIMESTAMPTZ) IS NOT NULL GROUP BY ALL)
 SELECT *, {_FLARE} AS flare_class FROM (
   SELECT CAST(timezone('UTC', CAST(time_tag AS TIMESTAMPTZ)) AS DATE) AS obs_date,
@@ -298,6 +298,52 @@ SELECT *, {_FLARE} AS flare_class FROM (
   FROM r GROUP BY 1)
 """
 
+WEATHER_ENVELOPE_SQL = f"""
+SELECT fetched_date, time_tag, satellite, flux, energy, band, record_count, peak_flux, flare_class
+FROM xray_feed JOIN ({XRAY_EXTRACT_SQL}) USING (fetched_date)
+"""
+
+SOLAR_DRAG_CORRELATION_SQL = f"""
+WITH alt AS (
+  SELECT satellite_number, run_date, cbrt(398600 / pow(mean_motion * 2 * pi() / 86400, 2)) - 6371 AS km
+  FROM ({CURRENT_POSITIONS_SQL}) WHERE mean_motion > 0 AND NOT isnan(mean_motion)),
+decay AS (
+  SELECT a.run_date AS obs_date, count(*) AS leo_objects, avg(a.km - b.km) AS mean_decay_km
+  FROM alt a JOIN alt b ON a.satellite_number = b.satellite_number AND b.run_date = a.run_date + 1
+  WHERE a.km < 2000 AND b.km < 2000 GROUP BY 1),
+days AS (SELECT obs_date, peak_flux, leo_objects, mean_decay_km FROM ({XRAY_OBSERVED_DAILY_SQL}) JOIN decay USING (obs_date))
+SELECT *, (SELECT CASE WHEN min(peak_flux) < max(peak_flux) AND min(mean_decay_km) < max(mean_decay_km)
+                       THEN corr(peak_flux, mean_decay_km) END FROM days) AS correlation
+FROM days
+"""
+
+CONJUNCTION_CLUSTERS_SQL = f"""
+WITH RECURSIVE {_CONJ},
+reach AS (
+  SELECT run_date, target_number AS satellite_number, threat_number AS other FROM conj
+  UNION
+  SELECT r.run_date, r.satellite_number, c.threat_number FROM reach r
+  JOIN conj c ON c.run_date = r.run_date AND c.target_number = r.other)
+SELECT run_date, satellite_number, min(other) AS cluster_id, count(*) AS cluster_size
+FROM reach GROUP BY ALL
+"""
+
+PROBABILITY_CALIBRATION_SQL = f"""
+WITH {_CONJ},
+lab AS (
+  SELECT run_date, least(target_number, threat_number) AS target_number,
+         greatest(target_number, threat_number) AS threat_number, outcome
+  FROM pair_labels
+  QUALIFY row_number() OVER (PARTITION BY run_date, least(target_number, threat_number), greatest(target_number, threat_number)
+                                   ORDER BY labelled_at DESC, label_id DESC) = 1),
+pc AS (SELECT outcome, exp(-distance_km * distance_km / 2) AS pc
+       FROM lab JOIN conj USING (run_date, target_number, threat_number))
+SELECT CAST(least(floor(pc * 10), 9) AS INTEGER) AS pc_range, count(*) AS labelled_pairs,
+       count(*) FILTER (WHERE outcome = 1) AS confirmed, avg(pc) AS mean_pc,
+       count(*) FILTER (WHERE outcome = 1) / count(*) AS confirmed_share
+FROM pc GROUP BY 1
+"""
+
 CATALOG_CHANGES_SQL = """
 WITH p AS (SELECT DISTINCT fetched_date, satellite_number FROM tle_records),
 d AS (SELECT fetched_date, lag(fetched_date) OVER (ORDER BY fetched_date) AS prev
@@ -346,4 +392,8 @@ STATEMENTS = {
     "flux_instrument_health": FLUX_INSTRUMENT_HEALTH_SQL,
     "xray_observed_daily": XRAY_OBSERVED_DAILY_SQL,
     "catalog_changes": CATALOG_CHANGES_SQL,
+    "weather_envelope": WEATHER_ENVELOPE_SQL,
+    "solar_drag_correlation": SOLAR_DRAG_CORRELATION_SQL,
+    "conjunction_clusters": CONJUNCTION_CLUSTERS_SQL,
+    "probability_calibration": PROBABILITY_CALIBRATION_SQL,
 }

@@ -10,9 +10,12 @@ table of one row per channel and day, which is calendar-sized.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orbitguard.functions.geometry import EARTH_RADIUS_KM, MU_KM3_S2
 from orbitguard.functions.texts import instant
 from orbitguard.functions.classify import flare_class, peak_flux, usable_flux
 
@@ -20,6 +23,7 @@ READING_KEY = ["band", "satellite", "energy", "time_tag"]
 PRIMARY_BAND = "short"
 LONG_CHANNEL = "0.1-0.8nm"
 M_LEVEL = 1e-5
+LOW_ORBIT_KM = 2000.0
 
 
 def xray_extract(readings: DataFrame) -> DataFrame:
@@ -29,6 +33,13 @@ def xray_extract(readings: DataFrame) -> DataFrame:
     return env.withColumn("flare_class", flare_class(F.col("peak_flux")))
 
 
+def weather_envelope(readings: DataFrame) -> DataFrame:
+    """Every reading, repeats kept, with its fetch day's count, peak flux and flare class."""
+    # One envelope row per day of the calendar.
+    return (readings.join(F.broadcast(xray_extract(readings)), "fetched_date")
+            .select("fetched_date", "time_tag", "satellite", "flux", "energy", "band", "record_count", "peak_flux", "flare_class"))
+
+
 def flux_instrument_health(readings: DataFrame) -> DataFrame:
     f = F.col("flux")
     out = (readings.groupBy("fetched_date", "band", "satellite", "energy")
@@ -46,10 +57,11 @@ def observed_readings(readings: DataFrame) -> DataFrame:
 
     A reading is (band, satellite, energy, time_tag); of its copies the one
     with the latest fetched_date, then the largest flux, is kept, by a
-    map-side combined ``max(struct(...))``. Unparseable time tags are dropped.
+    map-side combined ``max(struct(...))``; any number ranks above a NULL or
+    NaN, and NaN is returned as NULL. Unparseable time tags are dropped.
     """
     inst = instant(F.col("time_tag"))
-    best = F.max(F.struct(F.col("fetched_date").alias("f"), F.col("flux").alias("flux")))
+    best = F.max(F.struct(F.col("fetched_date").alias("f"), F.nullif("flux", F.lit(float("nan"))).alias("flux")))
     return (readings.where(inst.isNotNull())
             .groupBy(*READING_KEY).agg(best.alias("b"))
             .select(*READING_KEY, F.col("b.flux").alias("flux"), F.col("b.f").alias("fetched_date"),
@@ -64,6 +76,29 @@ def xray_observed_daily(readings: DataFrame) -> DataFrame:
     return env.withColumn("flare_class", flare_class(F.col("peak_flux")))
 
 
+def solar_drag_correlation(readings: DataFrame, current: DataFrame, below_km: float = LOW_ORBIT_KM) -> DataFrame:
+    """Per observation day: peak flux, and how much mean altitude low objects lost until the next day.
+
+    The mean altitude follows from the mean motion of the object's current row,
+    whether or not that row has a position. ``correlation`` relates the two
+    columns over all days; it is NULL when either of them never changes.
+    """
+    n = F.col("mean_motion") * F.lit(2.0 * math.pi / 86400.0)
+    low = (current.where((F.col("mean_motion") > 0) & ~F.isnan("mean_motion"))
+           .select("satellite_number", "run_date", (F.cbrt(F.lit(MU_KM3_S2) / (n * n)) - F.lit(EARTH_RADIUS_KM)).alias("altitude"))
+           .where(F.col("altitude") < F.lit(below_km)))
+    later = low.select("satellite_number", F.date_sub("run_date", 1).alias("run_date"), F.col("altitude").alias("next"))
+    decay = (low.join(later, ["satellite_number", "run_date"]).groupBy(F.col("run_date").alias("obs_date"))
+             .agg(F.count(F.lit(1)).alias("leo_objects"), F.avg(F.col("altitude") - F.col("next")).alias("mean_decay_km")))
+    days = xray_observed_daily(readings).join(decay, "obs_date")
+    whole = Window.partitionBy(F.lit(0))     # one row per day of the calendar
+    varies = [F.min(c).over(whole) < F.max(c).over(whole) for c in ("peak_flux", "mean_decay_km")]
+    spread = F.stddev_pop("peak_flux").over(whole) * F.stddev_pop("mean_decay_km").over(whole)
+    pearson = F.try_divide(F.covar_pop("peak_flux", "mean_decay_km").over(whole), spread)
+    return days.select("obs_date", "peak_flux", "leo_objects", "mean_decay_km",
+                       F.when(varies[0] & varies[1], pearson).alias("correlation"))
+
+
 def xray_flare_episodes(readings: DataFrame, level: float = M_LEVEL) -> DataFrame:
     """Maximal runs of consecutive long-channel primary readings at ``level`` or above.
 

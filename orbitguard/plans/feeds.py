@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orbitguard.operators import catalog as cat
 from orbitguard.operators import neo
+from orbitguard.operators import positions as pos
 from orbitguard.operators import xray
 from orbitguard.session import ensure_utc
 from orbitguard.sources.store import DayStore
-from orbitguard.sources.tables import read_table
+from orbitguard.sources.tables import read_readings, read_table
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -61,8 +62,22 @@ def neo_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def xray_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
-    readings = _read(spark, tables_dir, "xray_feed")
-    return DayStore(spark, tables_dir).replace("weather", xray.xray_extract(readings), readings, "fetched_date")
+    """The daily envelopes; their readings are stored beside them."""
+    envelope = ["fetched_date", "record_count", "peak_flux", "flare_class"]
+    days = weather_envelope(spark, tables_dir).select(*envelope).distinct()
+    return DayStore(spark, tables_dir).replace("weather", days, days, "fetched_date")
+
+
+def weather_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every reading with its fetch day's envelope, as stored."""
+    ensure_utc(spark)
+    rows = xray.weather_envelope(read_readings(spark, tables_dir))
+    return DayStore(spark, tables_dir).replace("weather_readings", rows, rows, "fetched_date")
+
+
+def solar_drag_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    current = pos.positions_current(_read(spark, tables_dir, "sat_positions"))
+    return xray.solar_drag_correlation(_read(spark, tables_dir, "xray_feed"), current)
 
 
 def flux_instrument_health(spark: SparkSession, tables_dir: str) -> DataFrame:

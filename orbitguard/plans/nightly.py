@@ -8,6 +8,7 @@ lost executor recompute only the current stage; a rerun replaces its night.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,9 @@ from orbitguard.plans.forecast import keep_forecasts
 from orbitguard.plans.screening import keep_conjunctions
 from orbitguard.session import ensure_utc
 from orbitguard.sources.store import DayStore, upsert_by_key
-from orbitguard.sources.tables import read_table
+from orbitguard.sources.tables import read_readings, read_table
+
+log = logging.getLogger(__name__)
 
 
 def trend_history_append(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,6 +49,54 @@ def trend_history_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read("trend_history", row.schema)
 
 
+def keep_screening(store: DayStore, positions: DataFrame, days: DataFrame) -> dict[str, DataFrame]:
+    """Replace the nights ``days`` in every table that derives from positions; returns the rows as written, by table."""
+    for row in pos.quality_counts(positions).orderBy("run_date").toLocalIterator():
+        log.info("%s: %d good positions, %d quarantined", row.run_date, row.good_count, row.quarantined_count)
+
+    def keep(name: str, rows: DataFrame) -> DataFrame:
+        return store.replace(name, rows, days)
+
+    conj, usable = keep_conjunctions(store, positions), pos.usable_positions(positions)
+    digest = keep("risk_digest", summ.nightly_risk_digest(conj, days))
+    return {
+        "positions": keep("positions", pos.valid_positions(positions)),
+        "position_quarantine": keep("position_quarantine", pos.position_quarantine(positions)),
+        "conjunctions": conj,
+        "risk_summary": keep("risk_summary", summ.risk_summary(conj, days)),
+        "orbital_density": keep("orbital_density", summ.orbital_density(usable).drop("band_index")),
+        "distance_distribution": keep("distance_distribution", summ.distance_distribution(conj).drop("bucket_index")),
+        "most_dangerous_satellites": keep("most_dangerous_satellites", summ.most_dangerous_satellites(conj)),
+        "conjunction_trends": keep("conjunction_trends", summ.conjunction_trends(conj, days)),
+        "risk_digest": digest,
+        "alert_outbox": keep("alert_outbox", summ.critical_alerts(digest)),
+        "avoidance": keep_forecasts(store, fc.forecast_candidates(conj), usable, days),
+    }
+
+
+# Reports name these tables by the job that makes them.
+REPORTED = {"positions": "valid_positions", "conjunctions": "conjunction_screen", "risk_digest": "nightly_risk_digest",
+            "alert_outbox": "critical_alerts", "avoidance": "avoidance_forecast"}
+
+
+def history_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the stored tables for all nights, then the earliest and the latest night once more.
+
+    Returns what storage then holds: table_name, run_date, row_count (0 for a
+    night without rows). Nights processed twice, in one run or in two, count once.
+    """
+    ensure_utc(spark)
+    positions, store = read_table(spark, tables_dir, "sat_positions"), DayStore(spark, tables_dir)
+    days = summ.run_dates(positions)
+    written = keep_screening(store, positions, days)
+    ends = days.agg(F.min("run_date").alias("a"), F.max("run_date").alias("b")).select(F.explode(F.array("a", "b")).alias("run_date")).distinct()
+    keep_screening(store, positions.join(F.broadcast(ends), "run_date", "left_semi"), ends)
+    counts = [days.join(store.read(name, rows.schema).groupBy("run_date").agg(F.count(F.lit(1)).alias("n")), "run_date", "left")
+              .select(F.lit(REPORTED.get(name, name)).alias("table_name"), "run_date", F.coalesce("n", F.lit(0)).cast("bigint").alias("row_count"))
+              for name, rows in written.items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def nightly_run(spark: SparkSession, tables_dir: str, run_date: dt.date | None = None) -> DataFrame:
     """The whole flow for one night, the latest by default; returns one row per table with the night's row count.
 
@@ -72,24 +123,14 @@ def nightly_run(spark: SparkSession, tables_dir: str, run_date: dt.date | None =
 
     keep("catalogue", cat.catalog_extract(feed("catalog_text")))
     keep("asteroids", neo.neo_extract(feed("neo_feed")))
-    keep("weather_readings", feed("xray_feed"))
-    keep("weather", xray.xray_extract(feed("xray_feed")))
+    readings = read_readings(spark, tables_dir).where(F.col("fetched_date") == day)
+    keep("weather_readings", xray.weather_envelope(readings))
+    keep("weather", xray.xray_extract(readings))
 
     night = landed.where(F.col("run_date") == day)
-    keep("positions", pos.valid_positions(night))
-    keep("position_quarantine", pos.position_quarantine(night))
-    written["conjunctions"] = conj = keep_conjunctions(store, night)
-    usable = pos.usable_positions(night)
-    keep("risk_summary", summ.risk_summary(conj, dates))
-    keep("orbital_density", summ.orbital_density(usable).drop("band_index"))
-    keep("distance_distribution", summ.distance_distribution(conj).drop("bucket_index"))
-    keep("most_dangerous_satellites", summ.most_dangerous_satellites(conj))
-    keep("conjunction_trends", summ.conjunction_trends(conj, dates))
-    keep("alert_outbox", summ.critical_alerts(keep("risk_digest", summ.nightly_risk_digest(conj, dates))))
-
-    candidates = fc.forecast_candidates(conj)
-    keep("trajectories", fc.trajectory_72h(candidates, usable))
-    written["avoidance"] = made = keep_forecasts(store, candidates, usable, dates)
+    written |= keep_screening(store, night, dates)
+    candidates, made = fc.forecast_candidates(written["conjunctions"]), written["avoidance"]
+    keep("trajectories", fc.trajectory_72h(candidates, pos.usable_positions(night)))
     earlier = read_table(spark, tables_dir, "recommendation_store").where(F.col("run_date") == day)
     keep("recommendations", upsert_by_key(earlier, fc.recommendation_rows(made), ["item_key"]))
 

@@ -25,6 +25,12 @@ def pair_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _features(spark, tables_dir).drop("target_altitude_km")
 
 
+def probability_calibration(spark: SparkSession, tables_dir: str, sigma_km: float = 1.0) -> DataFrame:
+    """How often pairs in each range of the Gaussian collision probability were confirmed as high-risk."""
+    conj, _ = screened(spark, tables_dir)
+    return sc.probability_calibration(sc.collision_probability(conj, sigma_km), read_table(spark, tables_dir, "pair_labels"))
+
+
 def _split(spark: SparkSession, tables_dir: str, cutoff: dt.date):
     feats = _features(spark, tables_dir)
     labels = read_table(spark, tables_dir, "pair_labels")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orbitguard.operators import clusters
 from orbitguard.operators import positions as pos
 from orbitguard.operators import screening as scr
 from orbitguard.operators import summaries as summ
@@ -127,6 +128,10 @@ def object_conjunction_history(spark: SparkSession, tables_dir: str) -> DataFram
     return summ.object_conjunction_history(screened(spark, tables_dir)[0])
 
 
+def conjunction_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clusters.conjunction_clusters(screened(spark, tables_dir)[0])
+
+
 def persistent_pairs(spark: SparkSession, tables_dir: str, min_days: int = 3) -> DataFrame:
     return summ.persistent_pairs(screened(spark, tables_dir)[0], min_days)
 

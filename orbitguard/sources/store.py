@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
@@ -59,6 +60,16 @@ class DayStore:
         self.read(name, schema, by).createOrReplaceTempView(name)
         return self.spark.read.schema(schema).parquet(path).select(*columns)
 
+    def merge(self, name: str, rows: DataFrame, days: DataFrame, keys: list[str]) -> DataFrame:
+        """Make table ``name`` hold ``rows`` and, of ``days``, its earlier rows with other keys; returns the days' rows as written."""
+        try:
+            kept = self.read(name, rows.schema).join(F.broadcast(days.select("run_date").distinct()), "run_date", "left_semi")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.replace(name, rows, days)
+        return self.replace(name, upsert_by_key(kept.select(*rows.columns), rows, keys), days)
+
     def read(self, name: str, schema: StructType, by: str = "run_date") -> DataFrame:
         """The table's current rows: each day from the newest version that covers it."""
         done = self.spark.read.parquet(f"{self.root}/{name}/days")

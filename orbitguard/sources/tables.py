@@ -85,6 +85,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+def read_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The X-ray readings of all feeds; a feed file that can't be read is skipped, so that the other feed still counts."""
+    reader = spark.read.schema(XRAY_FEED).option("ignoreCorruptFiles", True)
+    return reader.parquet(table_path(tables_dir, "xray_feed"))
+
+
 def stream_table(spark: SparkSession, tables_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one landed table as a file stream with its declared schema.

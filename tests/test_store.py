@@ -8,7 +8,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from orbitguard.plans.nightly import nightly_run
+from orbitguard.plans.nightly import history_backfill, nightly_run
 from orbitguard.plans.screening import conjunction_screen, nightly_risk_digest
 from orbitguard.sources.store import DayStore, upsert_by_key
 
@@ -56,6 +56,24 @@ def test_a_night_run_twice_is_kept_once(spark, sf0001):
     assert rows["conjunctions"] == night.count() and rows["risk_summary"] == 1
 
 
+def test_backfill_counts_what_is_stored_once(spark, sf0001):
+    def counts():
+        return {(r.table_name, r.run_date): r.row_count for r in history_backfill(spark, sf0001).collect()}
+    first = counts()
+    assert counts() == first and len({t for t, _ in first}) == 11
+    nights = {d for _, d in first}
+    assert len(first) == 11 * len(nights) and all(first["risk_summary", d] == 1 for d in nights)
+    assert sum(n for (t, _), n in first.items() if t == "conjunction_screen") == conjunction_screen(spark, sf0001).count()
+
+
+def test_merge_replaces_equal_keys_only(spark):
+    store, schema = DayStore(spark, uuid.uuid4().hex), "run_date date, k string, v int"
+    days = spark.createDataFrame([(D1,)], "run_date date")
+    for rows, expected in (([(D1, "a", 1), (D1, "b", 2)], {"a": 1, "b": 2}), ([(D1, "b", 3), (D1, "c", 4)], {"a": 1, "b": 3, "c": 4})):
+        written = store.merge("t", spark.createDataFrame(rows, schema), days, ["run_date", "k"])
+        assert {r.k: r.v for r in written.collect()} == expected
+
+
 def test_conjunctions_are_stored_in_order_and_read_back(spark, sf0001):
     digest = nightly_risk_digest(spark, sf0001)
     assert "Join" not in digest._jdf.queryExecution().toString()

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import shutil
 
 from orbitguard.operators import xray
+from orbitguard.plans.feeds import weather_envelope
 from orbitguard.sources.tables import read_table
 
 
@@ -19,7 +21,7 @@ def _observed(spark, tables):
             continue
         key = (r.band, r.satellite, r.energy, r.time_tag)
         cand = (r.fetched_date, -math.inf if r.flux is None else
-                (math.inf if math.isnan(r.flux) else r.flux), r.flux, t)
+                (-math.inf if math.isnan(r.flux) else r.flux), r.flux, t)
         if key not in best or cand[:2] > best[key][:2]:
             best[key] = cand
     return best
@@ -65,3 +67,13 @@ def test_coverage_gaps(spark, sf001):
     got = {(r.satellite, r.energy, r.gap_start, r.gap_end, r.gap_seconds)
            for r in xray.xray_coverage_gaps(read_table(spark, sf001, "xray_feed")).collect()}
     assert got == expected
+
+
+def test_a_feed_that_cannot_be_read_is_skipped(spark, sf0001, tmp_path):
+    """One of two feed files is deliberately corrupted for the test."""
+    feed = tmp_path / "xray_feed.parquet"
+    feed.mkdir()
+    shutil.copy(f"{sf0001}/xray_feed.parquet", feed / "a.parquet")
+    (feed / "b.parquet").write_bytes(b"not a table")
+    rows = weather_envelope(spark, str(tmp_path))
+    assert rows.count() == read_table(spark, sf0001, "xray_feed").count() > 0
