@@ -99,8 +99,11 @@ def first_labels(found: DataFrame) -> DataFrame:
 
 
 def train_forest(labelled: DataFrame) -> RandomForestClassificationModel | None:
-    """Train on at most TRAINING findings (stats, label), equally many of each label as far as there are; None without both labels."""
-    part = labelled.select("label", "stats", F.xxhash64("value").alias("h"))
+    """Train on at most TRAINING findings (stats, label), equally many of each label as far as there are; None without both labels.
+
+    A value that many texts repeat counts once for each label.
+    """
+    part = labelled.groupBy("label", F.xxhash64("value").alias("h")).agg(F.min("stats").alias("stats"))
     some = part.where("label = 1").orderBy("h").limit(TRAINING // 2).unionByName(part.where("label = 0").orderBy("h").limit(TRAINING // 2))
     rows = some.select(F.col("label").cast("double").alias("label"), array_to_vector("stats").alias("features"))
     if rows.select("label").distinct().count() < 2:
