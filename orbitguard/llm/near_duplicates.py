@@ -174,7 +174,7 @@ def near_duplicate_components(documents: DataFrame, percent: int = PERCENT) -> D
     passed = shared.groupBy("doc").agg(F.sum(F.greatest("sure", F.lit(1))).alias("held"), F.max("need").alias("need")).where("held >= need")
 
     # Equal sets are one node from here on.
-    close = marks.join(passed.select("doc"), "doc", "left_semi")
+    close = saved(marks.join(passed.select("doc"), "doc", "left_semi"), "close")
     same = close.groupBy("n", "mark").agg(F.min("doc").alias("first"))
     copies = close.join(same, ["n", "mark"]).select(F.col("doc").alias("u"), F.col("first").alias("v"))
     single = saved(texts.join(same.select(F.col("first").alias("doc")), "doc", "left_semi").mapInArrow(_set_rows, "doc long, n long, shingles array<long>"), "sets")
