@@ -2,8 +2,10 @@
 
 Every text node belongs to the path of tags above it. Per path, text length,
 punctuation and link text are added up, smoothed over neighbouring paths and
-fused into one value; the nodes of the region around the best path are the
-content. Paths through menus, forms, comments and the like never count.
+fused into one value. The element that holds the most value is the core of the
+page; the content reaches from there up to where more links than sentences
+would be added, and all of its blocks are kept, except menus, forms, comments
+and the like.
 """
 
 from __future__ import annotations
@@ -11,12 +13,14 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-LEAST = 0.3   # of the best region's value, for further regions outside an article or main element
+MARKED = 2.0  # weight of text in an article or main element
+LEAST = 0.3   # of the core's value, for further articles that are content as a whole
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<![^>]*>|<\?[^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 _RAW = {t: re.compile(rf"</{t}\s*>", re.I) for t in ("script", "style", "noscript", "template", "textarea", "title", "iframe")}
@@ -24,7 +28,9 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _BLOCK = frozenset("address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
                    "header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 _REGION = frozenset("article body div main section table td".split())
-_NEVER = frozenset("aside button canvas dialog footer form head header menu nav object select svg".split())
+_NEVER = frozenset("aside button canvas dialog footer menu nav object select svg".split())
+_SELDOM = frozenset("form head header".split())     # furniture, unless the page lies in it
+_HEADING = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Words in class, id and role attributes that mark page furniture.
 _FURNITURE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|alert|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|copyright|disqus|footer|gdpr|header|login|masthead|menus?|modal|nav\w*|"
@@ -34,17 +40,28 @@ _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "t
 _MARKS = re.compile(r"[.,;:!?。，、]")
 
 
-def text_nodes(page: str) -> Iterator[tuple[tuple[str, ...], int, str]]:
-    """(path, block, text) of each text node; nodes of one block share a number. Furniture and raw text are left out."""
-    stack: list[tuple[str, bool, str]] = []     # tag, furniture at or above it, path name
+class Element(NamedTuple):
+    tag: str
+    above: int          # place of the element around it; the page itself is at 0
+    path: int           # number of its path of tags
+    furniture: bool
+    link: bool          # in a link
+    heading: bool       # in a heading
+
+
+def read_page(page: str) -> tuple[list[Element], list[tuple[int, int, str]]]:
+    """The elements in their order, and (element, block, text) of each text node; nodes of one block share a number. Raw text is left out."""
+    elements, nodes = [Element("", 0, 0, False, False, False)], []
+    paths: dict[tuple[int, str], int] = {}
+    stack = [0]
     block = at = 0
     while at <= len(page):
         token = _TOKEN.search(page, at)
         text = page[at:token.start() if token else len(page)]
-        if text and not (stack and stack[-1][1]):
-            yield tuple(s[2] for s in stack), block, unescape(text)
+        if text:
+            nodes.append((stack[-1], block, unescape(text)))
         if not token:
-            return
+            break
         at = token.end()
         if not token[2]:
             continue
@@ -52,8 +69,8 @@ def text_nodes(page: str) -> Iterator[tuple[tuple[str, ...], int, str]]:
         if tag in _BLOCK:
             block += 1
         if token[1]:
-            for k in range(len(stack) - 1, -1, -1):
-                if stack[k][0] == tag:
+            for k in range(len(stack) - 1, 0, -1):
+                if elements[stack[k]].tag == tag:
                     del stack[k:]
                     break
             continue
@@ -61,50 +78,101 @@ def text_nodes(page: str) -> Iterator[tuple[tuple[str, ...], int, str]]:
             end = _RAW[tag].search(page, at)
             at = end.end() if end else len(page)
             continue
-        if tag == "br" and not (stack and stack[-1][1]):
-            yield tuple(s[2] for s in stack), block, " "
+        if tag == "br":
+            nodes.append((stack[-1], block, " "))
         if tag in _VOID or token[3].endswith("/") and tag not in _BLOCK:
             continue
         if tag in _BLOCK and tag not in _CLOSES:
-            while any(s[0] == "p" for s in stack) and tag != "html":    # a block ends an open paragraph and what is open in it
-                del stack[max(k for k, s in enumerate(stack) if s[0] == "p"):]
-        elif stack and stack[-1][0] in _CLOSES.get(tag, ()):
+            while any(elements[s].tag == "p" for s in stack) and tag != "html":    # a block ends an open paragraph and what is open in it
+                del stack[max(k for k, s in enumerate(stack) if elements[s].tag == "p"):]
+        elif elements[stack[-1]].tag in _CLOSES.get(tag, ()):
             stack.pop()
         names = " ".join(filter(None, (x for m in _NAMES.findall(token[3]) for x in m)))
-        hidden = bool(stack and stack[-1][1]) or tag in _NEVER or bool(names and tag not in ("html", "body", "article", "main") and _FURNITURE.search(names))
-        stack.append((tag, hidden, f"{tag}.{names}" if tag in _REGION and names else tag))
+        around = elements[stack[-1]]
+        path = paths.setdefault((around.path, f"{tag}.{names}" if tag in _REGION and names else tag), len(paths) + 1)
+        furniture = tag in _NEVER or tag in _SELDOM or bool(names and tag not in ("html", "body", "article", "main") and _FURNITURE.search(names))
+        elements.append(Element(tag, stack[-1], path, furniture, around.link or tag == "a", around.heading or tag in _HEADING))
+        stack.append(len(elements) - 1)
+    return elements, nodes
 
 
-def main_text(page: str | None) -> str:
-    """The page's content blocks, one a line. Empty for a page without text outside its furniture."""
-    nodes = list(text_nodes(page or ""))
-    paths: dict[tuple[str, ...], list[float]] = {}
-    for path, _, text in nodes:
-        sums = paths.setdefault(path, [0.0, 0.0, 0.0])
+def sums_below(elements: list[Element], own: list[float]) -> list[float]:
+    """Each element's own number and those of all elements in it."""
+    sums = list(own)
+    for k in range(len(elements) - 1, 0, -1):
+        sums[elements[k].above] += sums[k]
+    return sums
+
+
+def trust(elements: list[Element], nodes: list[tuple[int, int, str]]) -> list[float]:
+    """Weight of each element's text: 0 in furniture."""
+    weights = [1.0]
+    for e in elements[1:]:
+        weights.append(0 if e.furniture else weights[e.above])
+    return weights
+
+
+def path_values(elements: list[Element], nodes: list[tuple[int, int, str]]) -> list[float]:
+    """Each node's share of its path's fused value."""
+    paths: dict[int, list[float]] = {}
+    for k, _, text in nodes:
+        sums = paths.setdefault(elements[k].path, [0.0, 0.0, 0.0])
         sums[0] += len(text.strip())
         sums[1] += len(_MARKS.findall(text))
-        sums[2] += len(text.strip()) if "a" in path else 0
+        sums[2] += len(text.strip()) if elements[k].link else 0
     fused = [(s[0] - s[2]) * (1 + s[1]) ** 0.5 for s in paths.values()]
     smooth = [fused[k] + 0.25 * (sum(fused[max(0, k - 1):k]) + sum(fused[k + 1:k + 2])) for k in range(len(fused))]
+    ratio = {path: value / max(sums[0], 1) for (path, sums), value in zip(paths.items(), smooth, strict=True)}
+    return [ratio[elements[k].path] * len(text.strip()) for k, _, text in nodes]
+
+
+def main_text(page: str | None) -> str:
+    """The page's content blocks, one a line. Empty for a page without text outside its furniture."""
+    elements, nodes = read_page(page or "")
+    weights = trust(elements, nodes)
+    nodes = [n for n in nodes if weights[n[0]]]
+    region, article, outer = [0], [0], [0]      # nearest region, nearest article, outermost article or main element
+    for k, e in enumerate(elements[1:], 1):
+        region.append(k if e.tag in _REGION else region[e.above])
+        article.append(k if e.tag == "article" else article[e.above])
+        outer.append(outer[e.above] or (k if e.tag in ("article", "main") else 0))
+    values, whole = [0.0] * len(elements), [0.0] * len(elements)
+    for (k, _, _), value in zip(nodes, path_values(elements, nodes), strict=True):
+        value *= weights[k] * (MARKED if outer[k] else 1)
+        values[region[k]] += value
+        whole[article[k]] += value
+    core = max(range(len(elements)), key=values.__getitem__)
+    line = [core]
+    while line[-1]:
+        line.append(elements[line[-1]].above)
+    around = set(line)
+    hidden = [False]
+    for k, e in enumerate(elements[1:], 1):
+        hidden.append(hidden[e.above] or e.furniture and k not in around)
+    nodes = [n for n in nodes if not hidden[n[0]]]
 
-    def region(path: tuple[str, ...]) -> tuple[str, ...]:
-        names = [p.split(".")[0] for p in path]
-        for whole in ("article", "main"):
-            if whole in names:
-                return path[:names.index(whole) + 1]
-        return path[:max((k + 1 for k, n in enumerate(names) if n in _REGION), default=0)]
-
-    regions: dict[tuple[str, ...], float] = {}
-    for path, value in zip(paths, smooth, strict=True):
-        regions[region(path)] = regions.get(region(path), 0) + value
-    if not regions:
-        return ""
-    marked = {r: v for r, v in regions.items() if r and r[-1].split(".")[0] in ("article", "main") and v > 0}
-    best = max((marked or regions).values())
-    kept = set(marked) or {r for r, v in regions.items() if v >= LEAST * best}
+    # What each element adds to the content: sentences and headings speak for it, links against it.
+    gains = [0.0] * len(elements)
+    for k, _, text in nodes:
+        other = article[k] and article[k] not in around
+        if other and article[core] and whole[article[k]] >= LEAST * whole[article[core]]:
+            gain = 0.5
+        elif other and not article[core] or outer[core] and outer[k] != outer[core] and not other:
+            gain = -0.5
+        else:
+            gain = -2.5 if elements[k].link else 0.5 if elements[k].heading or _MARKS.search(text) else -0.5
+        gains[k] += gain * len(text.strip())
+    gains = sums_below(elements, gains)
+    content = article[core] or core
+    for k in line[line.index(content):]:
+        if gains[k] > gains[content]:
+            content = k
+    inside = [content == 0]
+    for k, e in enumerate(elements[1:], 1):
+        inside.append(k == content or inside[e.above])
     blocks: dict[int, list[str]] = {}
-    for path, block, text in nodes:
-        if region(path) in kept:
+    for k, block, text in nodes:
+        if inside[k]:
             blocks.setdefault(block, []).append(text)
     return "\n".join(filter(None, (" ".join("".join(b).split()) for b in blocks.values())))
 

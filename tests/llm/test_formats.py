@@ -39,6 +39,17 @@ def test_main_text_leaves_out_page_furniture(spark):
     assert [(r.page_id, r.n_chars) for r in extract_main_text(pages).orderBy("page_id").collect()][:2] == [(1, 0), (2, 0)]
 
 
+def test_main_text_is_where_the_story_is():
+    told = [f"The council met on day {k}, and it voted for the plan." for k in range(5)]
+    story = "".join(f"<p>{t}</p>" for t in told)
+    cards = '<article class="card"><h3><a href="/a">Other story</a></h3><p>A short teaser, for you.</p></article>' * 6
+    for page in (f'<div class="story">{story}</div><div class="more">{cards}</div>', f'<main><div class="story">{story}</div>{cards}</main>'):
+        assert main_text(f"<body>{page}</body>").split("\n") == told
+    parts = f'<div id="content"><div class="lead">A lead, first.</div><div class="text">{story}</div><div class="closing">The end, at last.</div></div>'
+    assert main_text(f'<body><div id="logo">Example</div>{parts}<div><a href="/">More</a></div></body>').split("\n") == ["A lead, first.", *told, "The end, at last."]
+    assert main_text(f"<body><article>{story}</article><article><p>An addendum, short.</p></article></body>").split("\n") == [*told, "An addendum, short."]
+
+
 def test_shards_keep_their_limit(spark, tmp_path):
     rows = [(k, "x" * (k % 90)) for k in range(2000)] + [(5000, "y" * 3000), (5001, None), (None, "z"), (None, "z")]
     documents = spark.createDataFrame(rows, "doc_id long, text string").withColumn("n_bytes", F.lit("own column"))
