@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MARKED = 2.0  # weight of text in an article or main element
+DOUBT = 0.1   # weight of text for each element around it that looks like furniture and yet may hold the content
 LEAST = 0.3   # of the core's value, for further articles that are content as a whole
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<![^>]*>|<\?[^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
@@ -105,10 +106,23 @@ def sums_below(elements: list[Element], own: list[float]) -> list[float]:
 
 
 def trust(elements: list[Element], nodes: list[tuple[int, int, str]]) -> list[float]:
-    """Weight of each element's text: 0 in furniture."""
+    """Weight of each element's text: 0 in furniture.
+
+    Names mislead where an element around the whole page is called after a part
+    of it. So an element that holds an article or main element, or most of the
+    page's text, only weighs less.
+    """
+    size, marked = [0.0] * len(elements), [0.0] * len(elements)
+    for k, _, text in nodes:
+        size[k] += 0 if elements[k].link else len(text.strip())
+    size = sums_below(elements, size)
+    for k, e in enumerate(elements):
+        marked[k] = float(e.tag in ("article", "main") and size[k] > 0)
+    marked = sums_below(elements, marked)
     weights = [1.0]
-    for e in elements[1:]:
-        weights.append(0 if e.furniture else weights[e.above])
+    for k, e in enumerate(elements[1:], 1):
+        wraps = e.tag not in _NEVER and (marked[k] > 0 or 2 * size[k] > size[0])
+        weights.append(weights[e.above] * (1 if not e.furniture else DOUBT if wraps else 0))
     return weights
 
 

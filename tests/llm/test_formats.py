@@ -50,6 +50,14 @@ def test_main_text_is_where_the_story_is():
     assert main_text(f"<body><article>{story}</article><article><p>An addendum, short.</p></article></body>").split("\n") == [*told, "An addendum, short."]
 
 
+def test_main_text_in_a_wrapper_that_is_called_after_furniture():
+    story = "<h1>Head</h1><p>The council met, and it voted for the plan.</p>"
+    text = "Head\nThe council met, and it voted for the plan."
+    assert main_text(f'<body><div class="content has-sidebar"><article>{story}</article><div class="sidebar">Buy, now!</div></div><footer>Legal, all.</footer></body>') == text
+    assert main_text(f'<body><form id="page"><div class="menu"><a href="/">Home</a></div><div class="text">{story}</div><div class="footer">Legal.</div></form></body>') == text
+    assert main_text('<body><nav><a href="/">Home</a></nav><footer>Legal, all.</footer></body>') == ""
+
+
 def test_shards_keep_their_limit(spark, tmp_path):
     rows = [(k, "x" * (k % 90)) for k in range(2000)] + [(5000, "y" * 3000), (5001, None), (None, "z"), (None, "z")]
     documents = spark.createDataFrame(rows, "doc_id long, text string").withColumn("n_bytes", F.lit("own column"))
