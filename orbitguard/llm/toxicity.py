@@ -45,18 +45,20 @@ class Lexicon:
     exceptions: set[str] = field(default_factory=set)         # words or phrases that are harmless although they begin with a term
 
     def automaton(self):
+        """Finds (length, weight) of terms and exceptions; an exception weighs nothing."""
         found = ahocorasick.Automaton()
-        for term, weight in self.weights.items():
-            found.add_word(" " + term, weight)
-        for phrase in self.exceptions:
-            for term in sorted(self.weights, key=len, reverse=True):
-                if phrase.startswith(term):
-                    found.add_word(" " + phrase, -self.weights[term])
-                    break
+        for term, weight in (self.weights | dict.fromkeys(self.exceptions, 0.0)).items():
+            found.add_word(" " + term, (len(term), weight))
         found.make_automaton()
         return found
 
 
+def summed_weights(match: ahocorasick.Automaton, plain: str) -> float:
+    """Each word of a folded text counts once, by the longest term or exception that it begins with."""
+    longest = {end - length: weight for end, (length, weight) in match.iter(plain)}     # of one start, the longest match ends last
+    return sum(longest.values())
+
+
 def learn_lexicon(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Lexicon:
     """Learn terms from at most ``sample`` labelled documents outside the held-out third, chosen by a hash of their ids.
 
@@ -105,7 +107,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, phrases: tuple[str,
             scores = []
             for text in batch.column(1):
                 plain = f" {(text.as_py() or '').lower().translate(_FOLD)} "
-                hits = max(0.0, sum(w for _, w in match.iter(plain))) if len(match) else 0.0
+                hits = max(0.0, summed_weights(match, plain)) if len(match) else 0.0
                 scores.append(1 - math.exp(-hits / math.log10(10 + len(plain) / 6)))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], names=["doc_id", "score"])
 
