@@ -1,7 +1,7 @@
 """Toxicity scores: a weighted lexicon matched in one pass over each text.
 
-The lexicon is learned from labelled documents: beginnings of words that are
-far more frequent in toxic texts than chance allows. Texts are folded first,
+The lexicon is learned from labelled documents: beginnings of words, and whole
+short words, that are far more frequent in toxic texts than chance allows. Texts are folded first,
 so that look-alike letters and digits do not hide a word, and longer words that
 only clean texts use are exceptions.
 """
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from orbitguard.llm.labelled import is_held_out
 
 SAMPLE = 16_000           # labelled documents that the lexicon is learned from
-SHORTEST, LONGEST = 4, 10  # length of the word beginnings that are counted
+SHORTEST, LONGEST = 4, 10  # length of the word beginnings that are counted; shorter words count as a whole
 PURITY = 0.9              # least share of toxic documents among those that hold a term
 
 # Cyrillic and Greek letters that look like Latin ones, and digits and signs used for letters.
@@ -41,7 +41,7 @@ def folded(text: Column) -> Column:
 
 @dataclass
 class Lexicon:
-    weights: dict[str, float] = field(default_factory=dict)   # word beginnings
+    weights: dict[str, float] = field(default_factory=dict)   # word beginnings, and whole words with a space behind them
     exceptions: set[str] = field(default_factory=set)         # words or phrases that are harmless although they begin with a term
 
     def automaton(self):
@@ -70,8 +70,9 @@ def learn_lexicon(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE)
     grams = F.expr("transform(sequence(0, greatest(size(words) - 3, 0)), i -> xxhash64(slice(words, i + 1, 3)))")
     texts = (documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(F.broadcast(known), "doc_id")
              .select("label", words.alias("words")).withColumn("family", F.array_min(grams)).dropDuplicates(["family"]))
-    begins = F.expr(f"array_distinct(flatten(transform(array_distinct(words), w -> transform(sequence({SHORTEST}, greatest({SHORTEST}, least(length(w), {LONGEST}))), k -> substring(w, 1, k)))))")
-    terms = texts.select("label", F.explode(begins).alias("term")).where(F.length("term") >= SHORTEST).groupBy("term").agg(
+    begins = F.expr(f"""array_distinct(flatten(transform(array_distinct(words), w -> IF(length(w) < {SHORTEST}, array(concat(w, ' ')),
+        transform(sequence({SHORTEST}, greatest({SHORTEST}, least(length(w), {LONGEST}))), k -> substring(w, 1, k))))))""")
+    terms = texts.select("label", F.explode(begins).alias("term")).groupBy("term").agg(
         F.sum("label").cast("long").alias("toxic"), F.sum(1 - F.col("label")).cast("long").alias("clean"))
     rows = texts.groupBy().agg(F.sum("label"), F.count("*")).first()
     toxic, total = int(rows[0] or 0), int(rows[1])
