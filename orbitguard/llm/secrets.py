@@ -1,6 +1,7 @@
 """Secrets in texts: candidates by shape, a random forest against false positives.
 
-Any long run of letters and digits may be a credential. A forest, trained on
+Any long run of letters and digits may be a credential, and so may any value
+that is given to a credential's name or stands as the password in a URL. A forest, trained on
 labelled findings, tells keys from long words, numbers and identifiers by
 length, character transitions, dictionary coverage, the path of the text and
 the words next to the candidate.
@@ -15,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orbitguard.session import new_run_dir
@@ -26,13 +27,31 @@ TRAINING = 20_000         # labelled findings that the forest is trained on, at
 MASK = "<secret>"
 
 _CANDIDATE = re.compile(r"[A-Za-z0-9_+/=~-]{16,}")
-_NAMED = re.compile(r"(?:key|token|secret|passw(?:or)?d|pwd|auth|credential|bearer)\w*[\"'`]?\s*(?:[:=]|=>|:=)?\s*[\"'`]?$", re.I)
+_GIVEN = re.compile(r"[:=]+>?\s*(?:(?:bearer|basic)\s+)?", re.I)
+_VALUE = re.compile(r"\"((?:\\.|[^\"\\\n])++)\"|'((?:\\.|[^'\\\n])++)'|`([^`\n]++)`|[\"'`]*+(\S+)")
+_IN_URL = re.compile(r"://[^\s/:@]*:([^\s/]+)@")
+_NAME = r"(?:key|token|secret|passw(?:or)?d|pwd|auth|credential|bearer)\w*[\"'`]?\s*(?:[:=]+>?)?\s*(?:(?:bearer|basic)\s+)?[\"'`]?"
+_AFTER_NAME = re.compile(f"{_NAME}$", re.I)
+_NAMED = re.compile(rf"(?:{_NAME}|://[^\s/:@]*:)$", re.I)
 _ASSIGNED = re.compile(r"(?:[:=]|=>)\s*[\"'`]?$")
 _SAMPLE_PATH = re.compile(r"test|example|sample|mock|fixture|demo|doc", re.I)
 FINDING = "doc_id long, start int, length int, value string, stats array<double>"
 AROUND = 24               # characters looked at before and after a candidate
 
 
+def spans(text: str) -> list[tuple[int, int]]:
+    """Start and end of every candidate; one may lie in another."""
+    found = {m.span() for m in _CANDIDATE.finditer(text)} | {m.span(1) for m in _IN_URL.finditer(text)}
+    end = 0
+    for m in _GIVEN.finditer(text):
+        if m.start() >= end and _AFTER_NAME.search(text[max(0, m.start() - AROUND):m.end()]) and (value := _VALUE.match(text, m.end())):
+            a, end = value.span(value.lastindex)
+            kept = len(value[4].rstrip("\"'`,;")) if value.lastindex == 4 else end - a
+            if kept:
+                found.add((a, a + kept))
+    return sorted(found)
+
+
 class Prose:
     """Character transitions and frequent words of ordinary text."""
 
@@ -54,13 +73,13 @@ class Prose:
         return held / len(value)
 
     def stats(self, value: str, before: str, after: str, path: str) -> list[float]:
-        codes = np.frombuffer(value.lower().encode("ascii"), np.uint8)
+        codes = np.minimum(np.frombuffer(value.lower().encode("utf-32-le"), np.uint32), 127)
         kinds = np.array([0 if c.isdigit() else 1 if c.islower() else 2 if c.isupper() else 3 for c in value])
-        n = len(value)
+        n = len(codes)
         _, counts = np.unique(codes, return_counts=True)
-        return [float(min(n, 512)), float(self.log[codes[:-1], codes[1:]].mean()), float((kinds[1:] != kinds[:-1]).mean()), float((kinds == 0).mean()),
+        return [float(min(n, 512)), float(self.log[codes[:-1], codes[1:]].sum() / max(n - 1, 1)), float((kinds[1:] != kinds[:-1]).sum() / max(n - 1, 1)), float((kinds == 0).mean()),
                 float((kinds == 2).mean()), float((kinds == 3).mean()), float(-(counts / n * np.log2(counts / n)).sum()), self.covered(value[:512]),
-                float(bool(_NAMED.search(before))), float(bool(_ASSIGNED.search(before))), float(after[:1] in "\"'`" and after != ""), float(bool(_SAMPLE_PATH.search(path)))]
+                float(bool(_NAMED.search(before))), float(bool(_ASSIGNED.search(before))), float(after[:1] in "\"'`@" and after != ""), float(bool(_SAMPLE_PATH.search(path)))]
 
 
 def learn_prose(documents: DataFrame) -> Prose:
@@ -78,9 +97,8 @@ def candidates(documents: DataFrame, prose: Prose, path_col: str | None = None)
         for batch in batches:
             rows = []
             for doc, text, path in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                for m in _CANDIDATE.finditer(text or ""):
-                    a, b = m.span()
-                    rows.append((doc, a, b - a, m[0], prose.stats(m[0], text[max(0, a - AROUND):a], text[b:b + AROUND], path)))
+                for a, b in spans(text or ""):
+                    rows.append((doc, a, b - a, text[a:b], prose.stats(text[a:b], text[max(0, a - AROUND):a], text[b:b + AROUND], path)))
             yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in enumerate((pa.int64(), pa.int32(), pa.int32(), pa.string(), pa.list_(pa.float64())))],
                                              names=["doc_id", "start", "length", "value", "stats"])
     return documents.select(F.col("doc_id").cast("long"), "text", path.alias("path")).where("doc_id IS NOT NULL").mapInArrow(run, FINDING)
@@ -89,13 +107,13 @@ def candidates(documents: DataFrame, prose: Prose, path_col: str | None = None)
 def first_labels(found: DataFrame) -> DataFrame:
     """Labelled findings to begin with, where no reviewed ones are at hand.
 
-    A quoted value of mixed letters and digits that is assigned to a
-    credential's name is a secret; a value without digits or without letters is
-    none. Other findings stay unlabelled, and the forest decides on them.
+    A value of letters mixed with digits or signs that is assigned to a
+    credential's name, or is the password in a URL, is a secret; any other value
+    without digits or without letters is none. Other findings stay unlabelled, and the forest decides on them.
     """
     letters, digits = F.col("value").rlike("[A-Za-z]"), F.col("value").rlike("[0-9]")
-    named = (F.col("stats")[8] == 1) & (F.col("stats")[10] == 1)
-    return found.withColumn("label", F.when(letters & digits & named, 1.0).when(~letters | ~digits, 0.0)).where("label IS NOT NULL")
+    named = (F.col("stats")[8] == 1) & ((F.col("stats")[9] == 1) | (F.col("stats")[10] == 1))
+    return found.withColumn("label", F.when(letters & (digits | F.col("value").rlike("[!#$%&*@^]")) & named, 1.0).when(~letters | ~digits, 0.0)).where("label IS NOT NULL")
 
 
 def train_forest(labelled: DataFrame) -> RandomForestClassificationModel | None:
@@ -117,7 +135,7 @@ def find_secrets(documents: DataFrame, labelled: DataFrame | None = None, path_c
     ``labelled`` holds reviewed findings (value, stats, label) as ``candidates``
     returns them; without it, ``first_labels`` are used. Where these give no
     example of one of the labels, every candidate that they call a secret
-    counts. Values are returned as digests only. Null and empty texts have no findings; rows
+    counts. A finding may lie in another one. Values are returned as digests only. Null and empty texts have no findings; rows
     without an id are left out.
     """
     spark = documents.sparkSession
@@ -135,7 +153,14 @@ def find_secrets(documents: DataFrame, labelled: DataFrame | None = None, path_c
 
 def mask_secrets(documents: DataFrame, path_col: str | None = None) -> DataFrame:
     """The documents with MASK in the place of each secret; ``n_chars``, if there is such a column, is the new length."""
-    spans = (find_secrets(documents, path_col=path_col).distinct().groupBy("doc_id")
+    # Findings that overlap are masked as one.
+    order = Window.partitionBy("doc_id").orderBy("start", "length")
+    end = F.col("start") + F.col("length")
+    found = (find_secrets(documents, path_col=path_col).select("doc_id", "start", "length").distinct()
+             .withColumn("before", F.max(end).over(order.rowsBetween(Window.unboundedPreceding, -1)))
+             .withColumn("part", F.sum(F.when(F.col("start") < F.col("before"), 0).otherwise(1)).over(order))
+             .groupBy("doc_id", "part").agg(F.min("start").alias("start"), (F.max(end) - F.min("start")).alias("length")))
+    spans = (found.groupBy("doc_id")
              .agg(F.sort_array(F.collect_list(F.struct("start", "length"))).alias("_spans")))
     # Each piece reaches from the end of the secret before to the start of this one.
     pieces = F.expr(f"""concat(array_join(transform(_spans, (s, i) -> concat(
