@@ -78,7 +78,7 @@ class Prose:
         n = len(codes)
         _, counts = np.unique(codes, return_counts=True)
         return [float(min(n, 512)), float(self.log[codes[:-1], codes[1:]].sum() / max(n - 1, 1)), float((kinds[1:] != kinds[:-1]).sum() / max(n - 1, 1)), float((kinds == 0).mean()),
-                float((kinds == 2).mean()), float((kinds == 3).mean()), float(-(counts / n * np.log2(counts / n)).sum()), self.covered(value[:512]),
+                float((kinds == 2).mean()), float((kinds == 3).mean()), float(-(counts / n * np.log2(counts / n)).sum()), self.covered(value),
                 float(bool(_NAMED.search(before))), float(bool(_ASSIGNED.search(before))), float(after[:1] in "\"'`@" and after != ""), float(bool(_SAMPLE_PATH.search(path)))]
 
 
