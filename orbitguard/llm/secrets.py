@@ -10,7 +10,7 @@ the words next to the candidate.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 
 from orbitguard.session import new_run_dir
 
-SAMPLE_TEXTS = 2_000      # texts that the character transitions and the dictionary are taken from
-DICTIONARY = 5_000        # words in it
+DICTIONARY = 5_000        # most frequent words in the dictionary
 TRAINING = 20_000         # labelled findings that the forest is trained on, at most
 MASK = "<secret>"
 
@@ -55,13 +54,13 @@ def spans(text: str) -> list[tuple[int, int]]:
 class Prose:
     """Character transitions and frequent words of ordinary text."""
 
-    def __init__(self, words: dict[str, int]):
+    def __init__(self, words: Iterable[str], pairs: dict[str, int]):
+        """``pairs`` counts each two letters that follow one another."""
         self.words = {w for w in words if len(w) >= 3}
-        pairs = np.ones((128, 128))
-        for word, n in words.items():
-            codes = [min(ord(c), 127) for c in word]
-            np.add.at(pairs, (codes[:-1], codes[1:]), n)
-        self.log = np.log(pairs / pairs.sum(1, keepdims=True))
+        counts = np.ones((128, 128))
+        for (a, b), n in pairs.items():
+            counts[ord(a), ord(b)] += n
+        self.log = np.log(counts / counts.sum(1, keepdims=True))
 
     def covered(self, value: str) -> float:
         """Share of the candidate's characters that lie in dictionary words."""
@@ -83,10 +82,14 @@ class Prose:
 
 
 def learn_prose(documents: DataFrame) -> Prose:
-    """Word counts of SAMPLE_TEXTS documents, chosen by a hash of their ids."""
-    some = documents.select("doc_id").where("doc_id IS NOT NULL").orderBy(F.xxhash64("doc_id")).limit(SAMPLE_TEXTS)
-    words = documents.select("doc_id", "text").join(F.broadcast(some), "doc_id").select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(?<![\w])[a-z]{2,15}(?![\w])"), F.lit(0))).alias("word"))
-    return Prose({r[0]: r[1] for r in words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(DICTIONARY).collect()})
+    """Count the words of all documents; the dictionary and the character transitions come from these counts."""
+    spark = documents.sparkSession
+    path = f"{new_run_dir(spark, 'prose')}/words"
+    words = documents.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(?<![\w])[a-z]{2,15}(?![\w])"), F.lit(0))).alias("word"))
+    words.groupBy("word").count().write.parquet(path)
+    counts = spark.read.schema("word string, count long").parquet(path)
+    pairs = counts.select(F.explode(F.expr("transform(sequence(1, length(word) - 1), k -> substring(word, k, 2))")).alias("pair"), "count").groupBy("pair").agg(F.sum("count"))
+    return Prose([r.word for r in counts.orderBy(F.desc("count"), "word").limit(DICTIONARY).collect()], dict(pairs.collect()))
 
 
 def candidates(documents: DataFrame, prose: Prose, path_col: str | None = None) -> DataFrame:
