@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orbitguard.llm.byte_pairs import Vocabulary, decode_bytes, encode_bytes
 from orbitguard.llm.chat import chat_digests
 from orbitguard.llm.decontamination import find_leaks
 from orbitguard.llm.main_text import extract_main_text
@@ -82,3 +83,12 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Piece ids of every document, and whether they decode to its exact text."""
     texts = read(spark, tables_dir, "documents").select("doc_id", "text")
     return encode(texts, piece_model(), check=True).select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"), "restored")
+
+
+def byte_encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's byte-pair ids and of the bytes that they decode to."""
+    vocabulary = Vocabulary.read(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    ids = encode_bytes(read(spark, tables_dir, "documents").select(F.col("doc_id").cast("long").alias("doc_id"), "text"), vocabulary).drop("text")
+    return decode_bytes(ids, vocabulary).select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -29,7 +29,7 @@ _powers: dict[int, np.ndarray] = {}
 
 
 def _power(base: int, n: int) -> np.ndarray:
-    if len(_powers.get(base, ())) < n:
+    if base not in _powers or len(_powers[base]) < n:
         steps = np.full(max(n, SLICE_BYTES), base, np.uint64)
         steps[0] = 1
         _powers[base] = np.cumprod(steps)
@@ -91,6 +91,18 @@ def exact_word_hashes(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.
     return _hashes(data, at, data != 0x20, _EXACT)
 
 
+def spaced_word_hashes(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Texts cut in front of the white space between words: each part's exact hash, its start (one more at the end), and each text's first part (one more at the end)."""
+    _, _, end, first = word_hashes(data, at)
+    inner = np.ones(len(end), bool)
+    inner[first[1:][first[:-1] < first[1:]] - 1] = False      # what follows a text's last word belongs to it
+    start = np.sort(np.concatenate([at[:-1][at[:-1] < at[1:]], end[inner], at[-1:]]))
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_EXACT[data] * _power(_BASE, len(data)), out=total[1:])
+    a, b = start[:-1], start[1:]
+    return mix((total[b] - total[a]) * _power(_INVERSE, len(data))[a] + (b - a).astype(np.uint64)), start, np.searchsorted(start, at)
+
+
 def shingle_hashes(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Every shingle in text order, and each text's first shingle (one more at the end).
 
