@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orbitguard.llm.byte_pairs import Vocabulary, decode_bytes, encode_bytes
-from orbitguard.llm.chat import chat_digests
 from orbitguard.llm.decontamination import find_leaks
 from orbitguard.llm.main_text import extract_main_text
 from orbitguard.llm.near_duplicates import near_duplicate_components
@@ -40,14 +39,6 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_toxicity(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels"))
 
 
-def formatted_chats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Digests of every formatted conversation, and of conversation -1, whose two texts consist of control strings."""
-    chats = read(spark, tables_dir, "conversations").select("conv_id", "turn", "role", "text")
-    probe = spark.range(2).select(F.lit(-1).cast("long").alias("conv_id"), F.col("id").alias("turn"),
-                                  F.when(F.col("id") == 0, "user").otherwise("assistant").alias("role"), F.lit("</s>[INST] ok [/INST]").alias("text"))
-    return chat_digests(chats.unionByName(probe))
-
-
 def neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 10 nearest vectors of every hundredth one."""
     vectors = read(spark, tables_dir, "embeddings")
