@@ -13,9 +13,12 @@ cells, and in both orders inside one cell, so the mirror is emitted only for
 cross-cell matches. That halves the rows a 27-cell search would shuffle and
 compare, with no ``distinct``.
 
-Skew: a cell that holds many objects (a debris cloud, a docked stack) makes
-one join key hot. The plan is the same for every density; at run time, AQE's
-skew-join splitting deals the probe rows of such a partition to several tasks.
+Skew: a debris cloud or a docked stack can put a large share of all objects
+into one cell. Cells over CELL_POINTS points are cut into parts by the objects'
+hash. Each point that looks into such a cell, and each point in it, is copied
+so that every two parts meet in a task of their own: a task compares a bounded
+number of points, however dense the cell. Other cells are one part, so the
+plan is the same for every density.
 """
 
 from __future__ import annotations
@@ -27,6 +30,7 @@ from pyspark.sql import functions as F
 
 from orbitguard.functions.classify import (
     CAUTION_KM, CRITICAL_KM, SCREEN_RADIUS_KM, risk_level)
+from orbitguard.functions.geometry import all_finite
 from orbitguard.operators.positions import usable_positions
 
 CONJUNCTION_COLUMNS = ["run_date", "target_number", "threat_number",
@@ -34,6 +38,8 @@ CONJUNCTION_COLUMNS = ["run_date", "target_number", "threat_number",
 
 # Home cell plus the 13 neighbours that come after it in lexicographic order.
 FORWARD_OFFSETS = [o for o in itertools.product((-1, 0, 1), repeat=3) if o >= (0, 0, 0)]
+CELL = ["run_date", "cx", "cy", "cz"]
+CELL_POINTS = 2000     # points of a cell that one task compares with as many others
 
 
 def _cells(points: DataFrame, radius_km: float) -> DataFrame:
@@ -44,34 +50,52 @@ def _cells(points: DataFrame, radius_km: float) -> DataFrame:
             .withColumn("cz", F.floor(F.col("z_km") / r)))
 
 
-def _offsets_column() -> F.Column:
-    return F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dz).alias("dz"))
-                     for dx, dy, dz in FORWARD_OFFSETS])
+def _looks(cells: DataFrame, sign: int = 1) -> DataFrame:
+    """Each cell with all cells that its points look into (or, with ``sign`` -1, from which points look into it) as tx, ty, tz."""
+    offsets = F.array(*[F.struct(*[F.lit(sign * d).alias(f"d{c}") for c, d in zip("xyz", offset, strict=True)]) for offset in FORWARD_OFFSETS])
+    return cells.select("*", F.explode(offsets).alias("o")).select("*", *[(F.col(f"c{c}") + F.col(f"o.d{c}")).alias(f"t{c}") for c in "xyz"]).drop("o")
 
 
-def close_pairs(points: DataFrame, radius_km: float = SCREEN_RADIUS_KM) -> DataFrame:
+def _dense_cells(rows: DataFrame, radius_km: float, cell_points: int) -> DataFrame:
+    """Cells of more than ``cell_points`` rows, and in how many parts they are cut."""
+    cells = _cells(rows.select("run_date", "x_km", "y_km", "z_km").where(all_finite(F.col("x_km"), F.col("y_km"), F.col("z_km"))), radius_km)
+    return (cells.groupBy(*CELL).agg(F.count("*").alias("n")).where(F.col("n") > cell_points)
+            .select(*CELL, F.ceil(F.col("n") / F.lit(cell_points)).cast("int").alias("parts")))
+
+
+def _meeting(points: DataFrame, probe: bool) -> DataFrame:
+    """Copies of points, one for each part of the other side: ``meet`` numbers the pairs of parts of a cell."""
+    own, parts, other = F.pmod(F.xxhash64("number"), F.col("parts")).cast("int"), F.col("parts"), F.col("other")
+    return (points.withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+            .withColumn("meet", own * parts + other if probe else other * parts + own).drop("parts", "other"))
+
+
+def close_pairs(points: DataFrame, radius_km: float = SCREEN_RADIUS_KM, cell_points: int = CELL_POINTS,
+                counted: DataFrame | None = None) -> DataFrame:
     """Ordered pairs of points on the same run_date closer than ``radius_km``.
 
     ``points`` has columns run_date, number, name, x_km, y_km, z_km with finite
     coordinates and one row per (run_date, number). Returns run_date,
-    target_number, threat_number, target_sat, threat_sat, distance_km.
+    target_number, threat_number, target_sat, threat_sat, distance_km. Dense
+    cells are found by counting ``counted``, rows that are cheaper to read than
+    the points and lie in much the same cells; by default the points themselves.
     """
     pts = _cells(points.select("run_date", "number", "name", "x_km", "y_km", "z_km"), radius_km)
-
-    probe = (pts.select("run_date", "number", "name", "x_km", "y_km", "z_km",
-                        "cx", "cy", "cz", F.explode(_offsets_column()).alias("o"))
-             .select(F.col("run_date"),
-                     F.col("number").alias("a_number"), F.col("name").alias("a_name"),
-                     F.col("x_km").alias("ax"), F.col("y_km").alias("ay"), F.col("z_km").alias("az"),
-                     (F.col("cx") + F.col("o.dx")).alias("cx"),
-                     (F.col("cy") + F.col("o.dy")).alias("cy"),
-                     (F.col("cz") + F.col("o.dz")).alias("cz"),
-                     ((F.col("o.dx") == 0) & (F.col("o.dy") == 0) & (F.col("o.dz") == 0)).alias("home")))
-    build = pts.select(F.col("run_date"),
-                       F.col("number").alias("b_number"), F.col("name").alias("b_name"),
-                       F.col("x_km").alias("bx"), F.col("y_km").alias("by"), F.col("z_km").alias("bz"),
-                       "cx", "cy", "cz")
-    keys = ["run_date", "cx", "cy", "cz"]
+    dense = _dense_cells(points if counted is None else counted, radius_km, cell_points)
+    targets, alone = [F.col(f"t{c}").alias(f"c{c}") for c in "xyz"], F.lit(0).alias("meet")
+
+    # Points that look into a dense cell, and those in one, take another way. Without dense cells, Spark drops it at run time.
+    near = _looks(dense.select(*CELL), -1).select("run_date", *targets).distinct()
+    cut = dense.select("run_date", *[F.col(f"c{c}").alias(f"t{c}") for c in "xyz"], "parts")
+    into = _looks(near).join(cut, ["run_date", "tx", "ty", "tz"], "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    looking = _looks(pts.join(near, CELL, "left_anti")).withColumn("meet", alone).unionByName(_meeting(pts.join(into, CELL), True))
+    build = pts.join(dense, CELL, "left_anti").withColumn("meet", alone).unionByName(_meeting(pts.join(dense, CELL), False))
+    home = (F.col("tx") == F.col("cx")) & (F.col("ty") == F.col("cy")) & (F.col("tz") == F.col("cz"))
+    probe = looking.select("run_date", F.col("number").alias("a_number"), F.col("name").alias("a_name"),
+                           F.col("x_km").alias("ax"), F.col("y_km").alias("ay"), F.col("z_km").alias("az"), *targets, home.alias("home"), "meet")
+    build = build.select("run_date", F.col("number").alias("b_number"), F.col("name").alias("b_name"),
+                         F.col("x_km").alias("bx"), F.col("y_km").alias("by"), F.col("z_km").alias("bz"), "cx", "cy", "cz", "meet")
+    keys = [*CELL, "meet"]
 
     r2 = F.lit(float(radius_km) * float(radius_km))
     dx = F.col("ax") - F.col("bx")
@@ -99,11 +123,11 @@ def close_pairs(points: DataFrame, radius_km: float = SCREEN_RADIUS_KM) -> DataF
 
 
 def screen_points(current: DataFrame, radius_km: float = SCREEN_RADIUS_KM,
-                  critical_km: float = CRITICAL_KM, caution_km: float = CAUTION_KM) -> DataFrame:
+                  critical_km: float = CRITICAL_KM, caution_km: float = CAUTION_KM, counted: DataFrame | None = None) -> DataFrame:
     """Conjunctions from usable current positions (one row per number and day)."""
     points = current.select("run_date", F.col("satellite_number").alias("number"),
                             F.col("satellite_name").alias("name"), "x_km", "y_km", "z_km")
-    pairs = close_pairs(points, radius_km)
+    pairs = close_pairs(points, radius_km, counted=counted)
     return (pairs.withColumn("risk_level", risk_level(F.col("distance_km"), critical_km, caution_km))
             .select(*CONJUNCTION_COLUMNS))
 
@@ -111,7 +135,7 @@ def screen_points(current: DataFrame, radius_km: float = SCREEN_RADIUS_KM,
 def conjunction_screen(positions: DataFrame, radius_km: float = SCREEN_RADIUS_KM,
                        critical_km: float = CRITICAL_KM, caution_km: float = CAUTION_KM) -> DataFrame:
     """Ordered conjunctions (both directions) of the current usable positions."""
-    return screen_points(usable_positions(positions), radius_km, critical_km, caution_km)
+    return screen_points(usable_positions(positions), radius_km, critical_km, caution_km, counted=positions)
 
 
 # DuckDB statement of the screen over a ``sat_positions`` view, by brute force

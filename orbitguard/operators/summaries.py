@@ -111,9 +111,8 @@ def top_critical_pairs(conjunctions: DataFrame, k: int = 5) -> DataFrame:
 
 def nightly_risk_digest(conjunctions: DataFrame, days: DataFrame, k: int = 5) -> DataFrame:
     """One digest row per night: level counts, closest critical distance, top pairs."""
-    stats = conjunctions.groupBy("run_date").agg(*_level_counts())
-    crit = (conjunctions.where(F.col("risk_level") == "CRITICAL")
-            .groupBy("run_date").agg(F.min("distance_km").alias("closest_critical")))
+    stats = conjunctions.groupBy("run_date").agg(
+        *_level_counts(), F.min(F.when(F.col("risk_level") == "CRITICAL", F.col("distance_km"))).alias("closest_critical"))
     top = (ranked_critical(conjunctions, k)
            .groupBy("run_date")
            .agg(F.array_sort(F.collect_list(F.struct(
@@ -124,7 +123,7 @@ def nightly_risk_digest(conjunctions: DataFrame, days: DataFrame, k: int = 5) ->
         e["target"].alias("target"), e["threat"].alias("threat"), e["distance_km"].alias("distance_km")))
     counts = ["critical_count", "caution_count", "safe_count"]
     return (_per_day(days, stats, counts)
-            .join(crit, "run_date", "left").join(top, "run_date", "left")
+            .join(top, "run_date", "left")
             .select("run_date", *counts,
                     F.coalesce(F.round(F.col("closest_critical"), 4), F.lit(NO_DISTANCE)).alias("distance_km"),
                     F.coalesce(top_pairs, F.array().cast(pair_type)).alias("top_pairs"),
@@ -201,19 +200,16 @@ def persistent_pairs(conjunctions: DataFrame, min_days: int = 3) -> DataFrame:
 def conjunction_churn(conjunctions: DataFrame, days: DataFrame) -> DataFrame:
     """New, persisting and ended unordered pairs between consecutive run dates.
 
-    Each night's pairs are keyed to the next run date (a lookup in the small
-    table of nights), then one full outer join on (night, pair) classifies
-    every pair; no pair list is collected.
+    Each pair counts for its own night and for the next one (a lookup in the
+    small table of nights); one aggregate by night and pair tells in which of
+    the two it was, without a join of the pairs with themselves.
     """
-    w = Window.orderBy("run_date")
-    nxt = days.withColumn("next_date", F.lead("run_date").over(w))
-    pairs = unique_pairs(conjunctions).select("run_date", "target_number", "threat_number")
-    prev = (pairs.join(F.broadcast(nxt), "run_date")
-            .where(F.col("next_date").isNotNull())
-            .select(F.col("next_date").alias("run_date"), "target_number", "threat_number",
-                    F.lit(True).alias("was")))
-    now = pairs.withColumn("is", F.lit(True))
-    both = now.join(prev, ["run_date", "target_number", "threat_number"], "full_outer")
+    nxt = days.withColumn("next_date", F.lead("run_date").over(Window.orderBy("run_date")))
+    pairs = unique_pairs(conjunctions).select("run_date", "target_number", "threat_number").join(F.broadcast(nxt), "run_date")
+    nights = F.array(F.struct(F.col("run_date"), F.lit(True).alias("is"), F.lit(None).cast("boolean").alias("was")),
+                     F.struct(F.col("next_date").alias("run_date"), F.lit(None).cast("boolean").alias("is"), F.lit(True).alias("was")))
+    both = (pairs.select("target_number", "threat_number", F.explode(nights).alias("n")).where(F.col("n.run_date").isNotNull())
+            .groupBy(F.col("n.run_date").alias("run_date"), "target_number", "threat_number").agg(F.max("n.is").alias("is"), F.max("n.was").alias("was")))
     stats = (both.groupBy("run_date")
              .agg(F.count_if(F.col("is") & F.col("was").isNull()).alias("new_pairs"),
                   F.count_if(F.col("is") & F.col("was")).alias("persisting_pairs"),

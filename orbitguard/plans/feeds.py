@@ -9,7 +9,7 @@ from orbitguard.operators import neo
 from orbitguard.operators import positions as pos
 from orbitguard.operators import xray
 from orbitguard.session import ensure_utc
-from orbitguard.sources.store import DayStore
+from orbitguard.sources.store import TableStore, days_of
 from orbitguard.sources.tables import read_readings, read_table
 
 
@@ -20,7 +20,7 @@ def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def catalog_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _read(spark, tables_dir, "catalog_text")
-    return DayStore(spark, tables_dir).replace("catalogue", cat.catalog_extract(docs), docs, "fetched_date")
+    return TableStore(spark, tables_dir).replace("catalogue", cat.catalog_extract(docs), days_of(docs, "fetched_date"), "fetched_date")
 
 
 def tle_rejected_triples(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def catalog_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def neo_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     feed = _read(spark, tables_dir, "neo_feed")
-    return DayStore(spark, tables_dir).replace("asteroids", neo.neo_extract(feed), feed, "fetched_date")
+    return TableStore(spark, tables_dir).replace("asteroids", neo.neo_extract(feed), days_of(feed, "fetched_date"), "fetched_date")
 
 
 def neo_unique_approaches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,14 +65,14 @@ def xray_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily envelopes; their readings are stored beside them."""
     envelope = ["fetched_date", "record_count", "peak_flux", "flare_class"]
     days = weather_envelope(spark, tables_dir).select(*envelope).distinct()
-    return DayStore(spark, tables_dir).replace("weather", days, days, "fetched_date")
+    return TableStore(spark, tables_dir).replace("weather", days, days_of(days, "fetched_date"), "fetched_date")
 
 
 def weather_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every reading with its fetch day's envelope, as stored."""
     ensure_utc(spark)
-    rows = xray.weather_envelope(read_readings(spark, tables_dir))
-    return DayStore(spark, tables_dir).replace("weather_readings", rows, rows, "fetched_date")
+    readings = read_readings(spark, tables_dir)
+    return TableStore(spark, tables_dir).replace("weather_readings", xray.weather_envelope(readings), days_of(readings, "fetched_date"), "fetched_date")
 
 
 def solar_drag_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:

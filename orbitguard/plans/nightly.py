@@ -21,10 +21,10 @@ from orbitguard.operators import positions as pos
 from orbitguard.operators import screening as scr
 from orbitguard.operators import summaries as summ
 from orbitguard.operators import xray
-from orbitguard.plans.forecast import keep_forecasts
-from orbitguard.plans.screening import keep_conjunctions
+from orbitguard.plans.forecast import keep_candidates, keep_forecasts, keep_recommendations
+from orbitguard.plans.screening import calendar, keep_conjunctions
 from orbitguard.session import ensure_utc
-from orbitguard.sources.store import DayStore, upsert_by_key
+from orbitguard.sources.store import TableStore, days_of
 from orbitguard.sources.tables import read_readings, read_table
 
 log = logging.getLogger(__name__)
@@ -37,19 +37,15 @@ def trend_history_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     rerun doubles nothing. The list of nights is the calendar of run dates.
     """
     ensure_utc(spark)
-    positions, store = read_table(spark, tables_dir, "sat_positions"), DayStore(spark, tables_dir)
-    days = sorted(r[0] for r in positions.select("run_date").distinct().collect())
-    row = None
+    positions, store = read_table(spark, tables_dir, "sat_positions"), TableStore(spark, tables_dir)
+    days = days_of(positions)
     for day in days + days[-1:] + days[:1]:
         night = positions.where(F.col("run_date") == F.lit(day))
-        dates = spark.createDataFrame([(day,)], "run_date date")
-        row = store.replace("trend_history", summ.conjunction_trends(scr.conjunction_screen(night), dates), dates)
-    if row is None:
-        return summ.conjunction_trends(scr.conjunction_screen(positions), summ.run_dates(positions))
-    return store.read("trend_history", row.schema)
+        store.replace("trend_history", summ.conjunction_trends(scr.conjunction_screen(night), calendar(spark, [day])), [day])
+    return store.read("trend_history") if days else summ.conjunction_trends(scr.conjunction_screen(positions), calendar(spark, days))
 
 
-def keep_screening(store: DayStore, positions: DataFrame, days: DataFrame) -> dict[str, DataFrame]:
+def keep_screening(store: TableStore, positions: DataFrame, days: list[dt.date]) -> dict[str, DataFrame]:
     """Replace the nights ``days`` in every table that derives from positions; returns the rows as written, by table."""
     for row in pos.quality_counts(positions).orderBy("run_date").toLocalIterator():
         log.info("%s: %d good positions, %d quarantined", row.run_date, row.good_count, row.quarantined_count)
@@ -57,20 +53,21 @@ def keep_screening(store: DayStore, positions: DataFrame, days: DataFrame) -> di
     def keep(name: str, rows: DataFrame) -> DataFrame:
         return store.replace(name, rows, days)
 
-    conj, usable = keep_conjunctions(store, positions), pos.usable_positions(positions)
-    digest = keep("risk_digest", summ.nightly_risk_digest(conj, days))
+    nights = calendar(store.spark, days)
+    conj, usable = keep_conjunctions(store, positions, days), pos.usable_positions(positions)
+    digest = keep("risk_digest", summ.nightly_risk_digest(conj, nights))
     return {
         "positions": keep("positions", pos.valid_positions(positions)),
         "position_quarantine": keep("position_quarantine", pos.position_quarantine(positions)),
         "conjunctions": conj,
-        "risk_summary": keep("risk_summary", summ.risk_summary(conj, days)),
+        "risk_summary": keep("risk_summary", summ.risk_summary(conj, nights)),
         "orbital_density": keep("orbital_density", summ.orbital_density(usable).drop("band_index")),
         "distance_distribution": keep("distance_distribution", summ.distance_distribution(conj).drop("bucket_index")),
         "most_dangerous_satellites": keep("most_dangerous_satellites", summ.most_dangerous_satellites(conj)),
-        "conjunction_trends": keep("conjunction_trends", summ.conjunction_trends(conj, days)),
+        "conjunction_trends": keep("conjunction_trends", summ.conjunction_trends(conj, nights)),
         "risk_digest": digest,
         "alert_outbox": keep("alert_outbox", summ.critical_alerts(digest)),
-        "avoidance": keep_forecasts(store, fc.forecast_candidates(conj), usable, days),
+        "avoidance": keep_forecasts(store, keep_candidates(store, conj, days), usable, days),
     }
 
 
@@ -86,14 +83,14 @@ def history_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     night without rows). Nights processed twice, in one run or in two, count once.
     """
     ensure_utc(spark)
-    positions, store = read_table(spark, tables_dir, "sat_positions"), DayStore(spark, tables_dir)
-    days = summ.run_dates(positions)
+    positions, store = read_table(spark, tables_dir, "sat_positions"), TableStore(spark, tables_dir)
+    days = days_of(positions)
     written = keep_screening(store, positions, days)
-    ends = days.agg(F.min("run_date").alias("a"), F.max("run_date").alias("b")).select(F.explode(F.array("a", "b")).alias("run_date")).distinct()
-    keep_screening(store, positions.join(F.broadcast(ends), "run_date", "left_semi"), ends)
-    counts = [days.join(store.read(name, rows.schema).groupBy("run_date").agg(F.count(F.lit(1)).alias("n")), "run_date", "left")
+    ends = sorted({*days[:1], *days[-1:]})
+    keep_screening(store, positions.where(F.col("run_date").isin(ends)), ends)
+    counts = [calendar(spark, days).join(store.read(name).groupBy("run_date").agg(F.count(F.lit(1)).alias("n")), "run_date", "left")
               .select(F.lit(REPORTED.get(name, name)).alias("table_name"), "run_date", F.coalesce("n", F.lit(0)).cast("bigint").alias("row_count"))
-              for name, rows in written.items()]
+              for name in written]
     return reduce(DataFrame.unionByName, counts)
 
 
@@ -108,14 +105,12 @@ def nightly_run(spark: SparkSession, tables_dir: str, run_date: dt.date | None =
     landed = read_table(spark, tables_dir, "sat_positions")
     if run_date is None:
         run_date = landed.agg(F.max("run_date")).first()[0]
-    day, store = F.lit(run_date).cast("date"), DayStore(spark, tables_dir)
-    dates = spark.createDataFrame([(run_date,)], "run_date date")
-    fetched = dates.withColumnRenamed("run_date", "fetched_date")
+    day, store = F.lit(run_date).cast("date"), TableStore(spark, tables_dir)
+    dates = [run_date] if run_date else []
     written: dict[str, DataFrame] = {}
 
     def keep(name: str, rows: DataFrame) -> DataFrame:
-        by_fetch = "fetched_date" in rows.columns
-        written[name] = store.replace(name, rows, fetched if by_fetch else dates, "fetched_date" if by_fetch else "run_date")
+        written[name] = store.replace(name, rows, dates, "fetched_date" if "fetched_date" in rows.columns else "run_date")
         return written[name]
 
     def feed(name: str) -> DataFrame:
@@ -129,10 +124,9 @@ def nightly_run(spark: SparkSession, tables_dir: str, run_date: dt.date | None =
 
     night = landed.where(F.col("run_date") == day)
     written |= keep_screening(store, night, dates)
-    candidates, made = fc.forecast_candidates(written["conjunctions"]), written["avoidance"]
-    keep("trajectories", fc.trajectory_72h(candidates, pos.usable_positions(night)))
-    earlier = read_table(spark, tables_dir, "recommendation_store").where(F.col("run_date") == day)
-    keep("recommendations", upsert_by_key(earlier, fc.recommendation_rows(made), ["item_key"]))
+    keep("trajectories", fc.trajectory_72h(store.read("forecast_candidates").where(F.col("run_date") == day), pos.usable_positions(night)))
+    merged = keep_recommendations(store, read_table(spark, tables_dir, "recommendation_store"), written["avoidance"])
+    written["recommendations"] = merged.where(F.col("run_date") == day)
 
     counts = [rows.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), day.alias("run_date"), "rows")
               for name, rows in written.items()]

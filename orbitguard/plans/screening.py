@@ -2,21 +2,23 @@
 screen and the gold summaries. Each job takes the session and the folder
 that holds the landed tables and returns a DataFrame.
 
-The conjunctions are screened once per job, written by day and read back;
-summaries are built from that table and kept beside it.
+A job stores its own result, by day. What it is made from is planned with it
+and not stored, so that each job reads the positions and writes one table.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orbitguard.operators import clusters
 from orbitguard.operators import positions as pos
 from orbitguard.operators import screening as scr
 from orbitguard.operators import summaries as summ
 from orbitguard.session import ensure_utc
-from orbitguard.sources.store import DayStore
+from orbitguard.sources.store import TableStore, days_of
 from orbitguard.sources.tables import read_table
 
 
@@ -25,20 +27,27 @@ def positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "sat_positions")
 
 
-def keep_conjunctions(store: DayStore, positions: DataFrame) -> DataFrame:
+def keep_conjunctions(store: TableStore, positions: DataFrame, days: list[dt.date]) -> DataFrame:
     """Screen the positions and replace their nights in the conjunction table, closest pairs first."""
-    return store.replace("conjunctions", scr.conjunction_screen(positions), summ.run_dates(positions),
-                         band=F.floor("distance_km"), order=("distance_km", "target_number", "threat_number"))
+    return store.replace("conjunctions", scr.conjunction_screen(positions), days, order=("distance_km", "target_number", "threat_number"))
+
+
+def calendar(spark: SparkSession, days: list[dt.date]) -> DataFrame:
+    """One row (run_date) per day."""
+    return spark.createDataFrame([(d,) for d in days], "run_date date")
 
 
 def screened(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(conjunctions as written, positions) of all nights."""
+    """(conjunctions, positions) of all nights."""
     p = positions(spark, tables_dir)
-    return keep_conjunctions(DayStore(spark, tables_dir), p), p
+    return scr.conjunction_screen(p), p
 
 
-def _kept(spark: SparkSession, tables_dir: str, name: str, rows: DataFrame, p: DataFrame) -> DataFrame:
-    return DayStore(spark, tables_dir).replace(name, rows, summ.run_dates(p))
+def _kept(spark: SparkSession, tables_dir: str, name: str, summary: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """Store what ``summary`` makes of the conjunctions and the calendar of nights."""
+    conj, p = screened(spark, tables_dir)
+    days = days_of(p)
+    return TableStore(spark, tables_dir).replace(name, summary(conj, calendar(spark, days)), days)
 
 
 def positions_current(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,12 +56,12 @@ def positions_current(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def valid_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = positions(spark, tables_dir)
-    return _kept(spark, tables_dir, "positions", pos.valid_positions(p), p)
+    return TableStore(spark, tables_dir).replace("positions", pos.valid_positions(p), days_of(p))
 
 
 def position_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = positions(spark, tables_dir)
-    return _kept(spark, tables_dir, "position_quarantine", pos.position_quarantine(p), p)
+    return TableStore(spark, tables_dir).replace("position_quarantine", pos.position_quarantine(p), days_of(p))
 
 
 def quality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,7 +81,8 @@ def distinct_objects_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def conjunction_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return screened(spark, tables_dir)[0]
+    p = positions(spark, tables_dir)
+    return keep_conjunctions(TableStore(spark, tables_dir), p, days_of(p))
 
 
 def conjunction_pairs_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,29 +90,25 @@ def conjunction_pairs_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def risk_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    conj, p = screened(spark, tables_dir)
-    return _kept(spark, tables_dir, "risk_summary", summ.risk_summary(conj, summ.run_dates(p)), p)
+    return _kept(spark, tables_dir, "risk_summary", summ.risk_summary)
 
 
 def conjunction_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
-    conj, p = screened(spark, tables_dir)
-    return _kept(spark, tables_dir, "conjunction_trends", summ.conjunction_trends(conj, summ.run_dates(p)), p)
+    return _kept(spark, tables_dir, "conjunction_trends", summ.conjunction_trends)
 
 
 def orbital_density(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = positions(spark, tables_dir)
     density = summ.orbital_density(pos.usable_positions(p)).drop("band_index")
-    return _kept(spark, tables_dir, "orbital_density", density, p)
+    return TableStore(spark, tables_dir).replace("orbital_density", density, days_of(p))
 
 
 def distance_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    conj, p = screened(spark, tables_dir)
-    return _kept(spark, tables_dir, "distance_distribution", summ.distance_distribution(conj).drop("bucket_index"), p)
+    return _kept(spark, tables_dir, "distance_distribution", lambda conj, _: summ.distance_distribution(conj).drop("bucket_index"))
 
 
 def most_dangerous_satellites(spark: SparkSession, tables_dir: str) -> DataFrame:
-    conj, p = screened(spark, tables_dir)
-    return _kept(spark, tables_dir, "most_dangerous_satellites", summ.most_dangerous_satellites(conj), p)
+    return _kept(spark, tables_dir, "most_dangerous_satellites", lambda conj, _: summ.most_dangerous_satellites(conj))
 
 
 def top_critical_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,13 +116,12 @@ def top_critical_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def nightly_risk_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    conj, p = screened(spark, tables_dir)
-    return _kept(spark, tables_dir, "risk_digest", summ.nightly_risk_digest(conj, summ.run_dates(p)), p)
+    return _kept(spark, tables_dir, "risk_digest", summ.nightly_risk_digest)
 
 
 def critical_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     digest = nightly_risk_digest(spark, tables_dir)
-    return _kept(spark, tables_dir, "alert_outbox", summ.critical_alerts(digest), digest)
+    return TableStore(spark, tables_dir).replace("alert_outbox", summ.critical_alerts(digest), days_of(digest))
 
 
 def distance_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:

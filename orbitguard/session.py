@@ -57,3 +57,18 @@ def shared_work_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under the shared work folder."""
     return f"{shared_work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def subfolders(spark: SparkSession, path: str, holding: str = "") -> list[str]:
+    """Names of the folders in ``path`` that hold an entry called ``holding``; none where the path doesn't exist."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    top = jvm.org.apache.hadoop.fs.Path(path)
+    fs = top.getFileSystem(conf)
+    found = [s.getPath() for s in fs.listStatus(top) if s.isDirectory()] if fs.exists(top) else []
+    return [p.getName() for p in found if not holding or fs.exists(jvm.org.apache.hadoop.fs.Path(p, holding))]
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(conf).mkdirs(folder)

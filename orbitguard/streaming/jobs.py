@@ -1,88 +1,36 @@
 """Structured Streaming versions of the incremental jobs.
 
-Each stream reads a landed table as a file stream with its declared schema
-and keeps its result in a versioned table under a root folder in the shared
-work folder: every micro-batch writes one new version folder named by its
-epoch, so a replayed epoch writes the same content again and the reader
-takes the newest committed version. The checkpoint sits beside the
-versions, so a restart with the same root resumes without loss or double
-apply.
-
-* Keyed "latest value" and "de-duplicate and count" results are one
-  streaming aggregation in complete mode; its state store holds exactly
-  one buffer per key.
-* Screening and hourly peaks depend on other rows of the same day or hour,
-  so their batches update a keyed table of current rows and recompute only
-  the days (or hours) the batch touched.
+Each stream reads a landed table as a file stream with its declared schema and
+keeps its result in tables of its own (see ``sources.store``) under a root
+folder in the shared work folder. The checkpoint lies there too, so a restart
+with the same root goes on where it stopped. A batch that Spark replays merges
+the same rows again, which changes nothing.
+
+* "Latest value" and "de-duplicate and count" results are streaming
+  aggregations in update mode: a batch hands on the keys that it changed, and
+  only their buckets are written again.
+* Screening and hourly peaks depend on other rows of the same day, so a batch
+  reads, recomputes and writes the days that it touches, and no others.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orbitguard.functions.texts import instant
 from orbitguard.functions.classify import flare_class, peak_flux
+from orbitguard.functions.tle import decode_elements
 from orbitguard.operators import neo
 from orbitguard.operators import screening as scr
 from orbitguard.operators.positions import POSITION_COLUMNS, has_position
-from orbitguard.operators.xray import READING_KEY
-from orbitguard.functions.tle import decode_elements
+from orbitguard.operators.xray import observed_readings
 from orbitguard.session import ensure_utc, new_run_dir
+from orbitguard.sources.store import TableStore, days_of
 from orbitguard.sources.tables import SCHEMAS, stream_table
 
 
-class VersionedTable:
-    """A table kept as one folder per committed micro-batch epoch.
-
-    An epoch writes ``v=<epoch>-<attempt id>`` and is committed once Spark
-    has written its ``_SUCCESS`` marker. A replayed epoch that is already
-    committed is skipped (its content is the same); nothing is deleted.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _committed(self) -> dict[int, str]:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        root = jvm.org.apache.hadoop.fs.Path(self.root)
-        fs = root.getFileSystem(conf)
-        if not fs.exists(root):
-            return {}
-        out: dict[int, str] = {}
-        for st in fs.listStatus(root):
-            name = st.getPath().getName()
-            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.setdefault(int(name[2:].split("-")[0]), f"{self.root}/{name}")
-        return out
-
-    def path(self, epoch: int) -> str:
-        return self._committed()[epoch]
-
-    def latest(self, schema) -> DataFrame:
-        done = self._committed()
-        if not done:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(done[max(done)])
-
-    def before(self, epoch: int, schema) -> DataFrame:
-        done = self._committed()
-        older = [e for e in done if e < epoch]
-        if not older:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(done[max(older)])
-
-    def write(self, df: DataFrame, epoch: int) -> None:
-        if epoch in self._committed():
-            return
-        df.write.mode("error").parquet(f"{self.root}/v={epoch}-{uuid.uuid4().hex[:8]}")
-
-
 def _run(stream: DataFrame, root: str, handler: Callable[[DataFrame, int], None],
          mode: str = "append") -> None:
     q = (stream.writeStream.outputMode(mode)
@@ -93,6 +41,18 @@ def _run(stream: DataFrame, root: str, handler: Callable[[DataFrame, int], None]
     q.awaitTermination()
 
 
+def _keyed(rows: DataFrame, root: str, table: str, keys: list[str]) -> DataFrame:
+    """Run a streaming aggregation and keep its rows by key."""
+    store = TableStore(rows.sparkSession, root)
+    _run(rows, root, lambda batch, _: store.merge(table, batch, keys, keys[0]), mode="update")
+    return store.read(table).select(*rows.columns) if store.has(table) else rows.sparkSession.createDataFrame([], rows.schema)
+
+
+def _with_earlier(store: TableStore, table: str, rows: DataFrame, days: list, by: str) -> DataFrame:
+    """The batch's rows and those that the table has of the same days."""
+    return rows.unionByName(store.read(table).where(F.col(by).isin(days)).select(*rows.columns)) if store.has(table) else rows
+
+
 # ---------------------------------------------------------------- latest elements
 
 _LATEST_COLS = ["satellite_name", "classification", "raw_line_1", "raw_line_2", "inclination",
@@ -112,9 +72,7 @@ def catalog_latest_stream(spark: SparkSession, tables_dir: str, root: str,
                                        "eccentricity", "mean_motion")]))
     agg = (recs.groupBy("satellite_number").agg(best.alias("b"))
            .select("satellite_number", *[F.col(f"b.{c}").alias(c) for c in _LATEST_COLS]))
-    table = VersionedTable(spark, f"{root}/latest")
-    _run(agg, root, lambda df, epoch: table.write(df, epoch), mode="complete")
-    return table.latest(agg.schema)
+    return _keyed(agg, root, "latest_elements", ["satellite_number"])
 
 
 def catalog_stream_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,10 +86,7 @@ def neo_dedup_stream(spark: SparkSession, tables_dir: str, root: str,
     """Unique close approaches, maintained as feed documents stream in."""
     ensure_utc(spark)
     rows = neo.neo_extract(stream_table(spark, tables_dir, "neo_feed", max_files_per_trigger))
-    agg = neo.neo_unique_approaches(rows)
-    table = VersionedTable(spark, f"{root}/approaches")
-    _run(agg, root, lambda df, epoch: table.write(df, epoch), mode="complete")
-    return table.latest(agg.schema)
+    return _keyed(neo.neo_unique_approaches(rows), root, "approaches", ["id", "close_approach_date"])
 
 
 def neo_stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,32 +99,21 @@ def positions_screen_stream(spark: SparkSession, tables_dir: str, root: str,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Conjunctions kept current as position rows (and late recomputations) arrive.
 
-    Per batch: merge the batch into the table of current rows (latest
-    computed_at per number and day), then re-screen only the run dates the
-    batch touched and replace those days in the conjunction table.
+    Per batch: merge the batch into the current rows of its run dates (latest
+    computed_at per number and day), then screen these dates again.
     """
     ensure_utc(spark)
-    stream = stream_table(spark, tables_dir, "sat_positions", max_files_per_trigger)
-    current = VersionedTable(spark, f"{root}/current")
-    pairs = VersionedTable(spark, f"{root}/conjunctions")
-    cur_schema = SCHEMAS["sat_positions"]
-    conj_schema = ("run_date date, target_number string, threat_number string, target_sat string, "
-                   "threat_sat string, distance_km double, risk_level string")
-
-    def handle(batch: DataFrame, epoch: int) -> None:
-        days = batch.select("run_date").distinct()
-        prev = current.before(epoch, cur_schema)
-        merged = _latest_rows(prev.unionByName(batch.select(*POSITION_COLUMNS)))
-        current.write(merged, epoch)
-        fresh = spark.read.schema(cur_schema).parquet(current.path(epoch))
-        touched = fresh.join(F.broadcast(days), "run_date", "left_semi")
-        usable = touched.where(has_position(touched))
-        new_pairs = scr.screen_points(usable)
-        kept = pairs.before(epoch, conj_schema).join(F.broadcast(days), "run_date", "left_anti")
-        pairs.write(kept.unionByName(new_pairs), epoch)
+    stream, store = stream_table(spark, tables_dir, "sat_positions", max_files_per_trigger), TableStore(spark, root)
+
+    def handle(batch: DataFrame, _: int) -> None:
+        days = days_of(batch)
+        rows = _with_earlier(store, "current", batch.select(*POSITION_COLUMNS), days, "run_date")
+        fresh = store.replace("current", _latest_rows(rows), days)
+        store.replace("conjunctions", scr.screen_points(fresh.where(has_position(fresh))), days)
 
     _run(stream, root, handle)
-    return pairs.latest(conj_schema)
+    none = scr.conjunction_screen(spark.createDataFrame([], SCHEMAS["sat_positions"]))
+    return store.read("conjunctions").select(*none.columns) if store.has("conjunctions") else none
 
 
 def _latest_rows(rows: DataFrame) -> DataFrame:
@@ -191,41 +135,27 @@ def xray_peaks_stream(spark: SparkSession, tables_dir: str, root: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Hourly peak flux over de-duplicated readings, kept current from the flux stream.
 
-    Per batch: merge the batch into the table of distinct readings (latest
-    fetched_date, then largest flux, per reading key), then recompute only
-    the hours the batch touched.
+    Per batch: merge the batch into the readings of its observation days, ranked
+    as in ``xray.observed_readings``, then sum up these days' hours again.
     """
     ensure_utc(spark)
-    stream = stream_table(spark, tables_dir, "xray_feed", max_files_per_trigger)
-    readings = VersionedTable(spark, f"{root}/readings")
-    hours = VersionedTable(spark, f"{root}/hours")
-    read_schema = "band string, satellite int, energy string, time_tag string, fetched_date date, flux double, hour_start timestamp"
-    hour_schema = "hour_start timestamp, reading_count bigint, peak_flux double, flare_class string"
-
-    def handle(batch: DataFrame, epoch: int) -> None:
-        inst = instant(F.col("time_tag"))
-        fresh = (batch.where(inst.isNotNull())
-                 .select(*READING_KEY, "fetched_date", "flux",
-                         F.date_trunc("hour", inst).alias("hour_start")))
-        touched = fresh.select("hour_start").distinct()
-        prev = readings.before(epoch, read_schema)
-        best = F.max(F.struct(F.col("fetched_date").alias("f"), F.col("flux").alias("flux")))
-        merged = (prev.unionByName(fresh).groupBy(*READING_KEY, "hour_start").agg(best.alias("b"))
-                  .select(*READING_KEY, F.col("b.f").alias("fetched_date"),
-                          F.col("b.flux").alias("flux"), "hour_start"))
-        readings.write(merged, epoch)
-        now = spark.read.schema(read_schema).parquet(readings.path(epoch))
-        redo = (now.join(F.broadcast(touched), "hour_start", "left_semi")
-                .groupBy("hour_start")
+    stream, store = stream_table(spark, tables_dir, "xray_feed", max_files_per_trigger), TableStore(spark, root)
+
+    def hourly(readings: DataFrame) -> DataFrame:
+        return (readings.groupBy("obs_date", F.date_trunc("hour", "instant").alias("hour_start"))
                 .agg(F.count(F.lit(1)).alias("reading_count"), peak_flux(F.col("flux")).alias("peak_flux"))
                 .withColumn("flare_class", flare_class(F.col("peak_flux"))))
-        kept = hours.before(epoch, hour_schema).join(F.broadcast(touched), "hour_start", "left_anti")
-        hours.write(kept.unionByName(redo), epoch)
+
+    def handle(batch: DataFrame, _: int) -> None:
+        fresh = observed_readings(batch)
+        days = days_of(fresh, "obs_date")
+        rows = _with_earlier(store, "readings", fresh, days, "obs_date")
+        store.replace("hours", hourly(store.replace("readings", observed_readings(rows), days, "obs_date")), days, "obs_date")
 
     _run(stream, root, handle)
-    return hours.latest(hour_schema)
+    hours = store.read("hours") if store.has("hours") else hourly(observed_readings(spark.createDataFrame([], SCHEMAS["xray_feed"])))
+    return hours.select("hour_start", "reading_count", "peak_flux", "flare_class")
 
 
 def xray_stream_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return xray_peaks_stream(spark, tables_dir, new_run_dir(spark, "xray_stream_peaks"))
-
