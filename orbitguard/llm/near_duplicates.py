@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orbitguard.llm.shingles import mix, shingle_sets, text_slices
@@ -24,6 +24,7 @@ from orbitguard.session import new_run_dir
 PERCENT = 80              # least intersection, in percent of the union
 SCREEN_SHARE = 0.3        # share of the hash range that the screen looks at
 FLUSH_SHINGLES = 1 << 20  # shingles of one task that are combined before they are shuffled
+SLOTS = 1 << 25           # bits that tell which documents passed the screen
 TASK_SHINGLES = 3 << 20   # shingles that one verifying task holds of each of its two parts
 
 
@@ -86,14 +87,30 @@ def _screen_rows(percent: int):
     return run
 
 
-def _set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc, n, shingles): each document's whole set."""
-    for batch in batches:
-        for a, b, data, at in text_slices(batch.column(1)):
-            found, begin = shingle_sets(data, at)
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0)[a:b], pa.array(np.diff(begin)),
-                pa.ListArray.from_arrays(pa.array(begin.astype(np.int32)), pa.array(found.view(np.int64)))], names=["doc", "n", "shingles"])
+def _set_rows(bits: np.ndarray):
+    """(doc, n, shingles): the whole set of each document whose slot is taken in ``bits``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slot = batch.column(2).to_numpy()
+            batch = batch.filter(pa.array((bits[slot >> 6] >> (slot & 63) & 1).astype(bool)))
+            for a, b, data, at in text_slices(batch.column(1)):
+                found, begin = shingle_sets(data, at)
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0)[a:b], pa.array(np.diff(begin)),
+                    pa.ListArray.from_arrays(pa.array(begin.astype(np.int32)), pa.array(found.view(np.int64)))], names=["doc", "n", "shingles"])
+    return run
+
+
+def _taken_slots(ids: DataFrame) -> np.ndarray:
+    """SLOTS bits, set where the hash of an id falls. Whatever the number of ids, this has one size; the more there are, the more others it lets pass."""
+    words = ids.select(_slot("doc").alias("slot")).groupBy(F.shiftright("slot", 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, CAST(slot & 63 AS INT)))").alias("bits")).toArrow()
+    bits = np.zeros(SLOTS // 64, np.int64)
+    bits[words.column("word").to_numpy()] = words.column("bits").to_numpy()
+    return bits
+
+
+def _slot(doc: str) -> Column:
+    return F.pmod(F.xxhash64(doc), F.lit(SLOTS)).cast("long")
 
 
 def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,7 +194,9 @@ def near_duplicate_components(documents: DataFrame, percent: int = PERCENT) -> D
     close = saved(marks.join(passed.select("doc"), "doc", "left_semi"), "close")
     same = close.groupBy("n", "mark").agg(F.min("doc").alias("first"))
     copies = close.join(same, ["n", "mark"]).select(F.col("doc").alias("u"), F.col("first").alias("v"))
-    single = saved(texts.join(same.select(F.col("first").alias("doc")), "doc", "left_semi").mapInArrow(_set_rows, "doc long, n long, shingles array<long>"), "sets")
+    first = saved(same.select(F.col("first").alias("doc")), "first")
+    sets = texts.withColumn("slot", _slot("doc")).mapInArrow(_set_rows(_taken_slots(first)), "doc long, n long, shingles array<long>")
+    single = saved(sets.join(first, "doc", "left_semi"), "sets")
 
     # Prefixes: each set's rarest shingles, without those that no other set has.
     each = single.select("doc", "n", F.explode("shingles").alias("h"))
@@ -188,18 +207,17 @@ def near_duplicate_components(documents: DataFrame, percent: int = PERCENT) -> D
                      .select("doc", F.expr("transform(slice(s, 1, take), x -> x.h)").alias("prefix"), "n")
                      .withColumn("key", F.xxhash64("n", "prefix")), "prefixes")
     groups = prefixes.groupBy("key").agg(F.min("doc").alias("u"))
-    member = prefixes.select("doc", "key").join(groups, "key").select("doc", "u")
+    member = prefixes.select("doc", "n", "key").join(groups, "key").select("doc", "n", "u")
     heads = prefixes.join(groups.select(F.col("u").alias("doc")), "doc", "left_semi").select(F.col("doc").alias("u"), F.explode("prefix").alias("h"))
     hubs = heads.groupBy("h").agg(F.min("u").alias("v"))
     blocks = connected_components(heads.join(hubs, "h").select("u", "v"))
 
     # Verification: candidates of one block meet in one task, or in one for each two parts of a large block.
-    placed = member.join(blocks, member.u == blocks.id).select("doc", F.col("component").alias("block"))
-    placed = single.select("doc", "n", "shingles").join(placed, "doc")
+    placed = saved(member.join(blocks, member.u == blocks.id).select("doc", "n", F.col("component").alias("block")), "placed")
     sizes = placed.groupBy("block").agg(F.count("*").alias("docs"), F.ceil(F.sum("n") / TASK_SHINGLES).cast("int").alias("parts")).where("docs > 1")
     part = F.expr("int(pmod(xxhash64(doc), parts))")
-    tasks = (placed.join(sizes, "block").withColumn("part", part)
-             .withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
+    meet = placed.join(sizes, "block").select("doc", "block", part.alias("part"), F.expr("sequence(0, parts - 1)").alias("others"))
+    tasks = (single.select("doc", "shingles").join(meet, "doc").select("doc", "shingles", "block", "part", F.explode("others").alias("other"))
              .select("doc", "shingles", "block", F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b")))
     links = tasks.groupBy("block", "a", "b").applyInArrow(_verify(percent), "u long, v long")
     found = connected_components(links.unionByName(copies)).select(F.col("id").alias("doc"), "component")
