@@ -11,7 +11,7 @@ from orbitguard.session import new_run_dir
 def _to_least(edges: DataFrame, among: DataFrame) -> DataFrame:
     """Point both ends' neighbours at the least id next to each node ``u`` of ``among`` (u, v)."""
     least = among.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-    return edges.join(least, "u")
+    return edges.join(least.hint("merge"), "u")     # else each round leaves broadcasts in the memory of Spark's driver
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -27,17 +27,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     spark, root = edges.sparkSession, new_run_dir(edges.sparkSession, "components")
     u, v = F.col("u"), F.col("v")
 
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{root}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{root}/{name}")
+
     def written(df: DataFrame, k: int) -> tuple[DataFrame, tuple]:
-        df.distinct().write.parquet(f"{root}/{k}")
-        out = spark.read.schema(df.schema).parquet(f"{root}/{k}")
+        out = stored(df.distinct(), str(k))
         return out, tuple(out.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
 
     now, state = written(edges.where(u.isNotNull() & v.isNotNull()).select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")), 0)
     loops, now, k = now.where(u == v), now.where(u != v), 1
     while state[0]:
         both = now.unionByName(now.select(v.alias("u"), u.alias("v")))
-        large = _to_least(both, both).where(v > u).select(v.alias("u"), F.col("m").alias("v"))
-        small = large.where(u != v)
+        small = stored(_to_least(both, both).where(v > u).select(v.alias("u"), F.col("m").alias("v")).where(u != v), f"{k}-large")
         small = _to_least(small, small).select(v.alias("u"), F.col("m").alias("v")).unionByName(
             small.groupBy("u").agg(F.min("v").alias("v"))).where(u != v)
         now, after = written(small, k)
