@@ -62,7 +62,7 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every secret found in a document."""
-    return find_secrets(read(spark, tables_dir, "documents"), path_col="source")
+    return find_secrets(read(spark, tables_dir, "documents"), read(spark, tables_dir, "secret_reviews"), "source")
 
 
 def piece_model() -> str:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from orbitguard.session import new_run_dir
 
 DICTIONARY = 5_000        # most frequent words in the dictionary
 TRAINING = 20_000         # labelled findings that the forest is trained on, at most
+PLAIN = 4_000             # words and numbers of the documents among them, where reviewed findings are at hand
 MASK = "<secret>"
 
 _CANDIDATE = re.compile(r"[A-Za-z0-9_+/=~-]{16,}")
@@ -34,7 +36,8 @@ _AFTER_NAME = re.compile(f"{_NAME}$", re.I)
 _NAMED = re.compile(rf"(?:{_NAME}|://[^\s/:@]*:)$", re.I)
 _ASSIGNED = re.compile(r"(?:[:=]|=>)\s*[\"'`]?$")
 _SAMPLE_PATH = re.compile(r"test|example|sample|mock|fixture|demo|doc", re.I)
-FINDING = "doc_id long, start int, length int, value string, stats array<double>"
+_KINDS = re.compile("[A-Za-z]"), re.compile("[0-9]"), re.compile("[!#$%&*@^]")
+FINDING = "doc_id long, start int, length int, value_sha256 string, letters boolean, digits boolean, signs boolean, stats array<double>"
 AROUND = 24               # characters looked at before and after a candidate
 
 
@@ -93,20 +96,35 @@ def learn_prose(documents: DataFrame) -> Prose:
 
 
 def candidates(documents: DataFrame, prose: Prose, path_col: str | None = None) -> DataFrame:
-    """Every candidate of each whole text with its place (in characters) and statistics."""
+    """Every candidate of each whole text: its place (in characters), digest, kinds of characters and statistics, never the value itself."""
     path = F.coalesce(F.col(path_col).cast("string"), F.lit("")) if path_col else F.lit("")
+    kinds = (pa.int64(), pa.int32(), pa.int32(), pa.string(), pa.bool_(), pa.bool_(), pa.bool_(), pa.list_(pa.float64()))
+    names = ["doc_id", "start", "length", "value_sha256", "letters", "digits", "signs", "stats"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for doc, text, path in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 for a, b in spans(text or ""):
-                    rows.append((doc, a, b - a, text[a:b], prose.stats(text[a:b], text[max(0, a - AROUND):a], text[b:b + AROUND], path)))
-            yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in enumerate((pa.int64(), pa.int32(), pa.int32(), pa.string(), pa.list_(pa.float64())))],
-                                             names=["doc_id", "start", "length", "value", "stats"])
+                    value = text[a:b]
+                    rows.append((doc, a, b - a, sha256(value.encode()).hexdigest(), *(bool(k.search(value)) for k in _KINDS),
+                                 prose.stats(value, text[max(0, a - AROUND):a], text[b:b + AROUND], path)))
+            yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)], names=names)
     return documents.select(F.col("doc_id").cast("long"), "text", path.alias("path")).where("doc_id IS NOT NULL").mapInArrow(run, FINDING)
 
 
+def reviewed_findings(reviews: DataFrame, prose: Prose) -> DataFrame:
+    """Labelled candidates from reviews (finding_id, value, context, label, reviewed_at).
+
+    Of reviews of one value in one context the latest counts, then the largest
+    finding_id. Rows with a null value, context or label are left out.
+    """
+    latest = (reviews.where("value IS NOT NULL AND context IS NOT NULL AND label IN (0, 1)").groupBy("value", "context")
+              .agg(F.max(F.struct("reviewed_at", "finding_id", "label")).alias("last"))
+              .select(F.col("last.finding_id").alias("doc_id"), F.col("context").alias("text"), F.sha2(F.col("value").cast("binary"), 256).alias("value_sha256"), F.col("last.label").cast("double").alias("label")))
+    return candidates(latest, prose).join(latest.select("doc_id", "value_sha256", "label"), ["doc_id", "value_sha256"])
+
+
 def first_labels(found: DataFrame) -> DataFrame:
     """Labelled findings to begin with, where no reviewed ones are at hand.
 
@@ -114,9 +132,9 @@ def first_labels(found: DataFrame) -> DataFrame:
     credential's name, or is the password in a URL, is a secret; any other value
     without digits or without letters is none. Other findings stay unlabelled, and the forest decides on them.
     """
-    letters, digits = F.col("value").rlike("[A-Za-z]"), F.col("value").rlike("[0-9]")
+    letters, digits = F.col("letters"), F.col("digits")
     named = (F.col("stats")[8] == 1) & ((F.col("stats")[9] == 1) | (F.col("stats")[10] == 1))
-    return found.withColumn("label", F.when(letters & (digits | F.col("value").rlike("[!#$%&*@^]")) & named, 1.0).when(~letters | ~digits, 0.0)).where("label IS NOT NULL")
+    return found.withColumn("label", F.when(letters & (digits | F.col("signs")) & named, 1.0).when(~letters | ~digits, 0.0)).where("label IS NOT NULL")
 
 
 def train_forest(labelled: DataFrame) -> RandomForestClassificationModel | None:
@@ -124,7 +142,7 @@ def train_forest(labelled: DataFrame) -> RandomForestClassificationModel | None:
 
     A value that many texts repeat counts once for each label.
     """
-    part = labelled.groupBy("label", F.xxhash64("value").alias("h")).agg(F.min("stats").alias("stats"))
+    part = labelled.groupBy("label", F.xxhash64("value_sha256").alias("h")).agg(F.min("stats").alias("stats"))
     some = part.where("label = 1").orderBy("h").limit(TRAINING // 2).unionByName(part.where("label = 0").orderBy("h").limit(TRAINING // 2))
     rows = some.select(F.col("label").cast("double").alias("label"), array_to_vector("stats").alias("features"))
     if rows.select("label").distinct().count() < 2:
@@ -132,44 +150,53 @@ def train_forest(labelled: DataFrame) -> RandomForestClassificationModel | None:
     return RandomForestClassifier(numTrees=20, maxDepth=6, seed=3, featureSubsetStrategy="sqrt").fit(rows)
 
 
-def find_secrets(documents: DataFrame, labelled: DataFrame | None = None, path_col: str | None = None) -> DataFrame:
+def find_secrets(documents: DataFrame, reviews: DataFrame | None = None, path_col: str | None = None) -> DataFrame:
     """(doc_id, start, length, value_sha256, score) of each secret in the texts.
 
-    ``labelled`` holds reviewed findings (value, stats, label) as ``candidates``
-    returns them; without it, ``first_labels`` are used. Where these give no
-    example of one of the labels, every candidate that they call a secret
-    counts. A finding may lie in another one. Values are returned as digests only. Null and empty texts have no findings; rows
+    The forest learns from ``reviews`` (see ``reviewed_findings``) and from plain
+    words and numbers; without reviews, from ``first_labels``. Where there is no example of one of the labels,
+    every candidate that ``first_labels`` calls a secret counts. A finding may lie in another one. Values are returned as digests only. Null and empty texts have no findings; rows
     without an id are left out.
     """
     spark = documents.sparkSession
     path = f"{new_run_dir(spark, 'secrets')}/candidates"
-    candidates(documents, learn_prose(documents), path_col).write.parquet(path)
+    prose = learn_prose(documents)
+    candidates(documents, prose, path_col).write.parquet(path)
     found = spark.read.schema(FINDING).parquet(path)
-    known = first_labels(found) if labelled is None else labelled
+    known = first_labels(found)
+    if reviews is not None:     # reviewers see few ordinary words and numbers, which make up most candidates
+        plain = known.where("label = 0").groupBy("value_sha256").agg(F.min("stats").alias("stats")).orderBy(F.xxhash64("value_sha256")).limit(PLAIN)
+        known = reviewed_findings(reviews, prose).select("label", "value_sha256", "stats").unionByName(plain.withColumn("label", F.lit(0.0)))
     forest = train_forest(known)
     if forest is None:
         scored = first_labels(found).withColumn("score", F.col("label"))
     else:
         scored = forest.transform(found.withColumn("features", array_to_vector("stats"))).withColumn("score", vector_to_array("probability")[1])
-    return scored.where("score >= 0.5").select("doc_id", "start", "length", F.sha2("value", 256).alias("value_sha256"), "score")
+    return scored.where("score >= 0.5").select("doc_id", "start", "length", "value_sha256", "score")
+
 
+def mask_secrets(documents: DataFrame, reviews: DataFrame | None = None, path_col: str | None = None) -> DataFrame:
+    """The documents with MASK in the place of each secret; ``n_chars``, if there is such a column, is the new length.
 
-def mask_secrets(documents: DataFrame, path_col: str | None = None) -> DataFrame:
-    """The documents with MASK in the place of each secret; ``n_chars``, if there is such a column, is the new length."""
+    Secrets are looked up by text, so rows that share an id, or have none, each
+    get the masks of their own text. Null and empty texts stay as they are.
+    """
     # Findings that overlap are masked as one.
     order = Window.partitionBy("doc_id").orderBy("start", "length")
     end = F.col("start") + F.col("length")
-    found = (find_secrets(documents, path_col=path_col).select("doc_id", "start", "length").distinct()
+    texts = documents.select(F.xxhash64("text").alias("doc_id"), "text", (F.col(path_col) if path_col else F.lit("")).alias("path"))
+    found = (find_secrets(texts, reviews, "path").select("doc_id", "start", "length").distinct()
              .withColumn("before", F.max(end).over(order.rowsBetween(Window.unboundedPreceding, -1)))
              .withColumn("part", F.sum(F.when(F.col("start") < F.col("before"), 0).otherwise(1)).over(order))
              .groupBy("doc_id", "part").agg(F.min("start").alias("start"), (F.max(end) - F.min("start")).alias("length")))
-    spans = (found.groupBy("doc_id")
-             .agg(F.sort_array(F.collect_list(F.struct("start", "length"))).alias("_spans")))
+    spans = found.groupBy(F.col("doc_id").alias("key")).agg(F.sort_array(F.collect_list(F.struct("start", "length"))).alias("spans"))
     # Each piece reaches from the end of the secret before to the start of this one.
-    pieces = F.expr(f"""concat(array_join(transform(_spans, (s, i) -> concat(
-        substring(text, IF(i = 0, 0, _spans[i - 1].start + _spans[i - 1].length) + 1, s.start - IF(i = 0, 0, _spans[i - 1].start + _spans[i - 1].length)), '{MASK}')), ''),
-        substring(text, _spans[size(_spans) - 1].start + _spans[size(_spans) - 1].length + 1))""")
-    out = documents.join(spans, "doc_id", "left").withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(pieces))
+    pieces = F.expr(f"""concat(array_join(transform(spans, (s, i) -> concat(
+        substring(own.text, IF(i = 0, 0, spans[i - 1].start + spans[i - 1].length) + 1, s.start - IF(i = 0, 0, spans[i - 1].start + spans[i - 1].length)), '{MASK}')), ''),
+        substring(own.text, spans[size(spans) - 1].start + spans[size(spans) - 1].length + 1))""")
+    own = documents.select(F.struct("*").alias("own"), F.xxhash64("text").alias("key")).join(spans, "key", "left")
+    masked = own.withColumn("masked", F.when(F.col("spans").isNull(), F.col("own.text")).otherwise(pieces))
+    changed = {"text": F.col("masked")}
     if "n_chars" in documents.columns:
-        out = out.withColumn("n_chars", F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(F.length("text")).cast(documents.schema["n_chars"].dataType))
-    return out.select(*documents.columns)
+        changed["n_chars"] = F.when(F.col("spans").isNull(), F.col("own.n_chars")).otherwise(F.length("masked")).cast(documents.schema["n_chars"].dataType)
+    return masked.select(*[changed.get(c, F.col("own")[c]).alias(c) for c in documents.columns])

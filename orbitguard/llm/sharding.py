@@ -55,7 +55,10 @@ def shard_documents(documents: DataFrame, limit: int = LIMIT, id_col: str = "doc
 
 
 def write_shards(documents: DataFrame, path: str, limit: int = LIMIT, id_col: str = "doc_id", text_col: str = "text") -> None:
-    """Write the documents under ``path``, one folder for each shard."""
+    """Write the documents under ``path``, one folder for each shard.
+
+    Folders are called after the shard's bits with a ``b`` in front, or readers would take them for numbers.
+    """
     shards = shard_documents(documents, limit, id_col, text_col).select(F.col(id_col).alias("_id"), "shard").distinct()
     placed = documents.join(shards, documents[id_col].eqNullSafe(shards["_id"])).drop("_id")
-    placed.repartition("shard").write.partitionBy("shard").parquet(path)
+    placed.withColumn("shard", F.concat(F.lit("b"), "shard")).repartition("shard").write.partitionBy("shard").parquet(path)

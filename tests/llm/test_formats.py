@@ -71,7 +71,8 @@ def test_shards_keep_their_limit(spark, tmp_path):
     assert all(n <= 1000 or len(ids[s]) == 1 for s, n in sizes.items())
     assert not any(a != b and b.startswith(a) for a in sizes for b in sizes)
     write_shards(documents, str(tmp_path / "shards"), 50_000)
-    assert spark.read.parquet(str(tmp_path / "shards")).count() == len(rows)
+    back = spark.read.parquet(str(tmp_path / "shards"))
+    assert back.count() == len(rows) and {r.shard for r in back.select("shard").distinct().collect()} == {f"b{r.shard}" for r in shard_documents(documents, 50_000).collect()}
     assert shard_documents(documents.limit(0)).count() == 0
 
 
