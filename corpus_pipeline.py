@@ -35,7 +35,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Mask secrets; every document stays."""
-    return mask_secrets(docs, path_col="source")
+    return mask_secrets(docs, read(spark, tables_dir, "secret_reviews"), "source")
 
 
 def pieces(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
