@@ -159,7 +159,8 @@ def find_secrets(documents: DataFrame, reviews: DataFrame | None = None, path_co
     without an id are left out.
     """
     spark = documents.sparkSession
-    path = f"{new_run_dir(spark, 'secrets')}/candidates"
+    root = new_run_dir(spark, "secrets")
+    path = f"{root}/candidates"
     prose = learn_prose(documents)
     candidates(documents, prose, path_col).write.parquet(path)
     found = spark.read.schema(FINDING).parquet(path)
@@ -167,6 +168,8 @@ def find_secrets(documents: DataFrame, reviews: DataFrame | None = None, path_co
     if reviews is not None:     # reviewers see few ordinary words and numbers, which make up most candidates
         plain = known.where("label = 0").groupBy("value_sha256").agg(F.min("stats").alias("stats")).orderBy(F.xxhash64("value_sha256")).limit(PLAIN)
         known = reviewed_findings(reviews, prose).select("label", "value_sha256", "stats").unionByName(plain.withColumn("label", F.lit(0.0)))
+        known.write.parquet(f"{root}/labelled")      # the forest reads its findings several times
+        known = spark.read.schema(known.schema).parquet(f"{root}/labelled")
     forest = train_forest(known)
     if forest is None:
         scored = first_labels(found).withColumn("score", F.col("label"))
