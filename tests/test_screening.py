@@ -114,3 +114,21 @@ def test_a_night_without_conjunctions_is_stepped_over(spark, tmp_path):
     empty = tmp_path / "empty"
     spark.createDataFrame([], SCHEMAS["sat_positions"]).write.parquet(str(empty / "sat_positions.parquet"))
     assert routes.latest_run_date(spark, str(empty)).count() == routes.latest_summary(spark, str(empty)).count() == 0
+
+
+def _shuffled_rows(plan) -> int:
+    """Rows that the shuffles of an executed plan wrote."""
+    if plan.nodeName().startswith("ReusedExchange"):
+        return 0
+    inner = plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan.plan() if plan.nodeName().endswith("QueryStage") else None
+    if inner is not None:
+        return _shuffled_rows(inner)
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if plan.nodeName() == "Exchange" else 0
+    return own + sum(_shuffled_rows(plan.children().apply(k)) for k in range(plan.children().size()))
+
+
+def test_each_point_is_shuffled_a_few_times_only(spark):
+    _, pts = _cloud(spark, 5000, 3000)
+    near = close_pairs(pts)
+    assert near.collect()
+    assert _shuffled_rows(near._jdf.queryExecution().executedPlan()) < 4 * 5000
