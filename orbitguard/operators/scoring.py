@@ -12,6 +12,7 @@ from orbitguard.functions.geometry import MU_KM3_S2, altitude_band
 
 FEATURES = ["miss_distance_km", "relative_velocity_kms", "inclination_delta_deg",
             "target_eccentricity", "threat_eccentricity", "target_altitude_km"]
+ELEMENTS = ("inclination", "eccentricity", "mean_motion", "x_km", "y_km", "z_km")     # of both objects, from which features are made
 
 
 def circular_speed(mean_motion_rev_day: F.Column) -> F.Column:
@@ -20,33 +21,31 @@ def circular_speed(mean_motion_rev_day: F.Column) -> F.Column:
     return F.cbrt(F.lit(MU_KM3_S2) * n)
 
 
-def pair_features(conjunctions: DataFrame, usable: DataFrame, width_km: int = 200) -> DataFrame:
+def _with_elements(conjunctions: DataFrame, usable: DataFrame) -> DataFrame:
+    """Look up ELEMENTS of both objects by run_date and number."""
+    for end in ("target", "threat"):
+        found = usable.select("run_date", F.col("satellite_number").alias(f"{end}_number"), *[F.col(c).alias(f"{end}_{c}") for c in ELEMENTS])
+        conjunctions = conjunctions.join(found, ["run_date", f"{end}_number"], "left")
+    return conjunctions
+
+
+def pair_features(conjunctions: DataFrame, usable: DataFrame | None = None, width_km: int = 200) -> DataFrame:
     """Features of every conjunction from both objects' current rows.
 
-    Both lookups are equi-joins on (run_date, number); elements NULL in the
-    current row give NULL features and keep the row.
+    Elements are looked up in ``usable``. Without it, the conjunctions must hold
+    them: a screen that carries ELEMENTS saves both lookups. Elements NULL in
+    the current row give NULL features and keep the row.
     """
-    el = usable.select("run_date", "satellite_number", "inclination", "eccentricity",
-                       "mean_motion", "x_km", "y_km", "z_km")
-    t = el.select("run_date", F.col("satellite_number").alias("target_number"),
-                  F.col("inclination").alias("t_inc"), F.col("eccentricity").alias("t_ecc"),
-                  F.col("mean_motion").alias("t_mm"),
-                  altitude_band(F.col("x_km"), F.col("y_km"), F.col("z_km"), width_km).alias("altitude_band"),
-                  (F.sqrt(F.col("x_km") * F.col("x_km") + F.col("y_km") * F.col("y_km")
-                          + F.col("z_km") * F.col("z_km")) - 6371.0).alias("target_altitude_km"))
-    h = el.select("run_date", F.col("satellite_number").alias("threat_number"),
-                  F.col("inclination").alias("h_inc"), F.col("eccentricity").alias("h_ecc"),
-                  F.col("mean_motion").alias("h_mm"))
-    j = (conjunctions.join(t, ["run_date", "target_number"], "left")
-         .join(h, ["run_date", "threat_number"], "left"))
+    j = conjunctions if usable is None else _with_elements(conjunctions, usable)
+    at = x, y, z = [F.col(f"target_{c}_km") for c in "xyz"]
     return j.select(
         "run_date", "target_number", "threat_number",
         F.col("distance_km").alias("miss_distance_km"),
-        F.abs(circular_speed(F.col("t_mm")) - circular_speed(F.col("h_mm"))).alias("relative_velocity_kms"),
-        F.abs(F.col("t_inc") - F.col("h_inc")).alias("inclination_delta_deg"),
-        "altitude_band",
-        F.col("t_ecc").alias("target_eccentricity"), F.col("h_ecc").alias("threat_eccentricity"),
-        "target_altitude_km")
+        F.abs(circular_speed(F.col("target_mean_motion")) - circular_speed(F.col("threat_mean_motion"))).alias("relative_velocity_kms"),
+        F.abs(F.col("target_inclination") - F.col("threat_inclination")).alias("inclination_delta_deg"),
+        altitude_band(*at, width_km).alias("altitude_band"),
+        "target_eccentricity", "threat_eccentricity",
+        (F.sqrt(x * x + y * y + z * z) - 6371.0).alias("target_altitude_km"))
 
 
 def collision_probability(conjunctions: DataFrame, sigma_km: float = 1.0) -> DataFrame:

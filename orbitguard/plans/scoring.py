@@ -7,9 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orbitguard.operators import positions as pos
 from orbitguard.operators import scoring as sc
-from orbitguard.plans.screening import screened
+from orbitguard.operators.screening import conjunction_screen
+from orbitguard.plans.screening import positions, screened
+from orbitguard.session import new_run_dir
 from orbitguard.sources.tables import read_table
 
 # Labels of run dates before this day train the model; later days are scored.
@@ -17,8 +18,7 @@ TRAIN_CUTOFF = dt.date(2026, 4, 1)
 
 
 def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    conj, p = screened(spark, tables_dir)
-    return sc.pair_features(conj, pos.usable_positions(p))
+    return sc.pair_features(conjunction_screen(positions(spark, tables_dir), carried=sc.ELEMENTS))
 
 
 def pair_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,18 +31,17 @@ def probability_calibration(spark: SparkSession, tables_dir: str, sigma_km: floa
     return sc.probability_calibration(sc.collision_probability(conj, sigma_km), read_table(spark, tables_dir, "pair_labels"))
 
 
-def _split(spark: SparkSession, tables_dir: str, cutoff: dt.date):
-    feats = _features(spark, tables_dir)
-    labels = read_table(spark, tables_dir, "pair_labels")
-    labelled = sc.labelled_features(feats, labels)
-    train = labelled.where(F.col("run_date") < F.lit(cutoff))
-    held_out = labelled.where(F.col("run_date") >= F.lit(cutoff))
-    return feats, train, held_out
+def _labelled(spark: SparkSession, tables_dir: str, features: DataFrame) -> DataFrame:
+    """Features of the labelled pairs, stored: training and evaluation read them many times, and each time would screen again."""
+    rows, path = sc.labelled_features(features, read_table(spark, tables_dir, "pair_labels")), new_run_dir(spark, "labelled_pairs")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def risk_model_train(spark: SparkSession, tables_dir: str, cutoff: dt.date = TRAIN_CUTOFF) -> DataFrame:
     """Train on labels before the cutoff; report the training summary as one row."""
-    _, train, held_out = _split(spark, tables_dir, cutoff)
+    labelled = _labelled(spark, tables_dir, _features(spark, tables_dir))
+    train, held_out = labelled.where(F.col("run_date") < F.lit(cutoff)), labelled.where(F.col("run_date") >= F.lit(cutoff))
     model = sc.train_risk_model(train)
     scored = sc.score_pairs(model, held_out.drop("outcome")).join(
         held_out.select("run_date", "target_number", "threat_number", "outcome"),
@@ -58,6 +57,6 @@ def risk_model_train(spark: SparkSession, tables_dir: str, cutoff: dt.date = TRA
 
 def risk_model_scores(spark: SparkSession, tables_dir: str, cutoff: dt.date = TRAIN_CUTOFF) -> DataFrame:
     """Learned probability for every conjunction on or after the cutoff."""
-    feats, train, _ = _split(spark, tables_dir, cutoff)
-    model = sc.train_risk_model(train)
+    feats = _features(spark, tables_dir)
+    model = sc.train_risk_model(_labelled(spark, tables_dir, feats.where(F.col("run_date") < F.lit(cutoff))))
     return sc.score_pairs(model, feats.where(F.col("run_date") >= F.lit(cutoff)))
