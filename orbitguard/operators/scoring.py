@@ -82,6 +82,11 @@ def probability_calibration(probabilities: DataFrame, labels: DataFrame) -> Data
             .withColumn("confirmed_share", F.col("confirmed") / F.col("labelled_pairs")))
 
 
+def labelled_objects(labels: DataFrame) -> DataFrame:
+    """(satellite_number, run_date) of both objects of every label."""
+    return labels.select(F.explode(F.array("target_number", "threat_number")).alias("satellite_number"), "run_date")
+
+
 def labelled_features(features: DataFrame, labels: DataFrame) -> DataFrame:
     """Features of the unordered pair (lower number as target) joined to its label."""
     lab = latest_labels(labels)

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orbitguard.operators import scoring as sc
-from orbitguard.operators.screening import conjunction_screen
+from orbitguard.operators.positions import usable_positions
+from orbitguard.operators.screening import conjunction_screen, screen_points
 from orbitguard.plans.screening import positions, screened
 from orbitguard.session import new_run_dir
 from orbitguard.sources.tables import read_table
@@ -31,6 +32,13 @@ def probability_calibration(spark: SparkSession, tables_dir: str, sigma_km: floa
     return sc.probability_calibration(sc.collision_probability(conj, sigma_km), read_table(spark, tables_dir, "pair_labels"))
 
 
+def _features_among_labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Features of the conjunctions between objects that a label of the night names: no other pair can have a label."""
+    landed = positions(spark, tables_dir)
+    named = landed.join(sc.labelled_objects(read_table(spark, tables_dir, "pair_labels")), ["satellite_number", "run_date"], "left_semi")
+    return sc.pair_features(screen_points(usable_positions(named), counted=landed, carried=sc.ELEMENTS))
+
+
 def _labelled(spark: SparkSession, tables_dir: str, features: DataFrame) -> DataFrame:
     """Features of the labelled pairs, stored: training and evaluation read them many times, and each time would screen again."""
     rows, path = sc.labelled_features(features, read_table(spark, tables_dir, "pair_labels")), new_run_dir(spark, "labelled_pairs")
@@ -40,7 +48,7 @@ def _labelled(spark: SparkSession, tables_dir: str, features: DataFrame) -> Data
 
 def risk_model_train(spark: SparkSession, tables_dir: str, cutoff: dt.date = TRAIN_CUTOFF) -> DataFrame:
     """Train on labels before the cutoff; report the training summary as one row."""
-    labelled = _labelled(spark, tables_dir, _features(spark, tables_dir))
+    labelled = _labelled(spark, tables_dir, _features_among_labelled(spark, tables_dir))
     train, held_out = labelled.where(F.col("run_date") < F.lit(cutoff)), labelled.where(F.col("run_date") >= F.lit(cutoff))
     model = sc.train_risk_model(train)
     scored = sc.score_pairs(model, held_out.drop("outcome")).join(

@@ -43,6 +43,19 @@ def test_training_reads_stored_features(spark, tables, monkeypatch, job):
     assert not [f for f in given[0].inputFiles() if "sat_positions" in f]
 
 
+def test_training_screens_only_labelled_objects(spark, tables, monkeypatch):
+    given = []
+
+    def join(features, labels):
+        given.append(features)
+        raise Stop
+
+    monkeypatch.setattr(sc, "labelled_features", join)
+    with pytest.raises(Stop):
+        scoring.risk_model_train(spark, tables)
+    assert sorted((r.run_date.day, r.target_number, r.threat_number) for r in given[0].collect()) == [(30, "a", "b"), (30, "b", "a")]
+
+
 def test_carried_elements_equal_those_looked_up(spark, tables):
     positions = read_table(spark, tables, "sat_positions")
     looked_up = sc.pair_features(conjunction_screen(positions), pos.usable_positions(positions)).drop("target_altitude_km")
