@@ -24,7 +24,7 @@ from orbitguard.functions.classify import flare_class, peak_flux
 from orbitguard.functions.tle import decode_elements
 from orbitguard.operators import neo
 from orbitguard.operators import screening as scr
-from orbitguard.operators.positions import POSITION_COLUMNS, has_position
+from orbitguard.operators.positions import has_position
 from orbitguard.operators.xray import observed_readings
 from orbitguard.session import ensure_utc, new_run_dir
 from orbitguard.sources.store import TableStore, days_of
@@ -95,6 +95,10 @@ def neo_stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- conjunction screen
 
+# What screening reads; the rest of a position is not kept from batch to batch.
+_SCREENED_COLS = ["satellite_number", "run_date", "computed_at", "satellite_name", "x_km", "y_km", "z_km"]
+
+
 def positions_screen_stream(spark: SparkSession, tables_dir: str, root: str,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Conjunctions kept current as position rows (and late recomputations) arrive.
@@ -107,7 +111,7 @@ def positions_screen_stream(spark: SparkSession, tables_dir: str, root: str,
 
     def handle(batch: DataFrame, _: int) -> None:
         days = days_of(batch)
-        rows = _with_earlier(store, "current", batch.select(*POSITION_COLUMNS), days, "run_date")
+        rows = _with_earlier(store, "current", batch.select(*_SCREENED_COLS), days, "run_date")
         fresh = store.replace("current", _latest_rows(rows), days)
         store.replace("conjunctions", scr.screen_points(fresh.where(has_position(fresh))), days)
 
@@ -118,11 +122,9 @@ def positions_screen_stream(spark: SparkSession, tables_dir: str, root: str,
 
 def _latest_rows(rows: DataFrame) -> DataFrame:
     best = F.max(F.struct(F.col("computed_at").alias("computed_at"),
-                          *[F.col(c).alias(c) for c in POSITION_COLUMNS
-                            if c not in ("computed_at", "satellite_number", "run_date")]))
+                          *[F.col(c).alias(c) for c in _SCREENED_COLS[3:]]))
     return (rows.groupBy("satellite_number", "run_date").agg(best.alias("b"))
-            .select(*[F.col(c) if c in ("satellite_number", "run_date") else F.col(f"b.{c}").alias(c)
-                      for c in POSITION_COLUMNS]))
+            .select(*_SCREENED_COLS[:2], *[F.col(f"b.{c}").alias(c) for c in _SCREENED_COLS[2:]]))
 
 
 def positions_stream_screen(spark: SparkSession, tables_dir: str) -> DataFrame:

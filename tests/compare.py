@@ -1,16 +1,25 @@
-"""Order-free comparison of Spark results with DuckDB results."""
+"""Order-free comparison of Spark results with DuckDB results, and the folder that holds the tables."""
 
 from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 
 import duckdb
+import pytest
 
 TABLES = ["catalog_text", "tle_records", "sat_positions", "neo_feed", "xray_feed",
           "pair_labels", "recommendation_store"]
 
 
+def data_root() -> str:
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return root
+
+
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

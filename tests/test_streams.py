@@ -11,6 +11,7 @@ from orbitguard.functions.classify import flare_class, peak_flux
 from orbitguard.operators import xray
 from orbitguard.plans import feeds, screening
 from orbitguard.session import new_run_dir
+from orbitguard.sources.store import TableStore
 from orbitguard.sources.tables import SCHEMAS, read_table
 from orbitguard.streaming import jobs
 
@@ -46,6 +47,12 @@ def test_screening_stream_in_batches_and_after_a_restart(spark, in_files):
     assert _same(jobs.positions_screen_stream(spark, in_files, root, 1), batch)
 
 
+def test_screening_stream_keeps_only_what_it_screens(spark, close_objects):
+    root = new_run_dir(spark, "stream")
+    assert jobs.positions_screen_stream(spark, close_objects, root).count() == 12
+    assert set(TableStore(spark, root).read("current").columns) == {"satellite_number", "satellite_name", "x_km", "y_km", "z_km", "run_date", "computed_at"}
+
+
 def test_a_number_ranks_above_nan_in_the_stream_too(spark, tmp_path):
     rows = [("2026-03-05T01:40:00Z", 16, flux, "0.1-0.8nm", "long", dt.date(2026, 3, 5)) for flux in (2e-5, float("nan"))]
     spark.createDataFrame(rows, SCHEMAS["xray_feed"]).write.parquet(str(tmp_path / "xray_feed.parquet"))
