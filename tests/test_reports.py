@@ -11,7 +11,7 @@ import pytest
 from orbitguard.operators import forecast as fc
 from orbitguard.operators import neo, scoring
 from orbitguard.operators import summaries as summ
-from orbitguard.plans import feeds
+from orbitguard.plans import feeds, screening
 from orbitguard.plans.ingest import ingest_raw_feeds
 from orbitguard.plans.scoring import risk_model_scores, risk_model_train
 from orbitguard.sources.store import TableStore
@@ -116,3 +116,10 @@ def test_risk_model_ranks_held_out_labels(spark, sf001):
     scores = risk_model_scores(spark, sf001).where("run_date = '2026-04-14'").collect()
     by_pair = {(r.target_number, r.threat_number): r.pc for r in scores}
     assert scores and all(0 <= pc <= 1 and by_pair[b, a] == pc for (a, b), pc in by_pair.items())
+
+
+def test_crowding_of_shells_looks_no_position_up_again(spark, close_objects):
+    rates = screening.band_conjunction_rate(spark, close_objects)
+    assert sorted((r.run_date.day, r.altitude_band, r.satellite_count, r.conjunction_count, r.objects_in_conjunction) for r in rates.collect()) == [
+        (day, *shell) for day in (1, 2) for shell in (("1400-1600", 1, 0, 0), ("600-800", 3, 6, 3))]
+    assert rates._jdf.queryExecution().optimizedPlan().toString().count("Window [") == 3       # the current rows for the density, and for both sides of the screen
